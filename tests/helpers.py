@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import collections
+import datetime
+import decimal
 import os
 import re
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLE_NAMES = [
@@ -25,21 +29,40 @@ def sql_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = pdf.copy()
-    for col in out.columns:
-        s = out[col]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[col] = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-            out[col] = out[col].astype("object")
-        elif pd.api.types.is_float_dtype(s):
-            out[col] = s.round(6)
-        elif s.dtype == object:
-            out[col] = s.map(lambda v: v.hex() if isinstance(v, (bytes, bytearray))
-                             else (str(v) if v is not None and not isinstance(v, str) else v))
-    out = out.astype(object).where(out.notna(), None)
+def _plain(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return int(v.value // 1000)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return int((v - datetime.datetime(1970, 1, 1)) / datetime.timedelta(microseconds=1))
+    if isinstance(v, datetime.date):
+        return int((v - datetime.date(1970, 1, 1)).total_seconds() * 1_000_000)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, (float, np.floating)):
+        v = float(v)
+        if v != v:
+            return None
+        return int(v) if v.is_integer() else round(v, 6)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (bytes, bytearray)):
+        return v.hex()
+    if isinstance(v, (str, int, bool)):
+        return v
+    return str(v)
+
+
+def _rows(pdf: pd.DataFrame) -> collections.Counter:
+    out = collections.Counter()
+    for row in pdf.astype(object).itertuples(index=False):
+        out[tuple(_plain(None if (isinstance(v, float) and v != v) or v is pd.NaT else v)
+                  for v in row)] += 1
     return out
 
 
@@ -48,16 +71,12 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, check_columns: bool = Tru
     if check_columns:
         assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     expected = expected[list(got.columns)]
-    g = _normalise(got)
-    e = _normalise(expected)
-    key = lambda df: sorted(tuple("\x00" if v is None else repr(v) for v in row)
-                            for row in df.itertuples(index=False))
-    gs, es = key(g), key(e)
-    assert len(gs) == len(es), f"row count {len(gs)} != {len(es)}"
-    if gs != es:
-        missing = [r for r in es if r not in set(gs)][:5]
-        extra = [r for r in gs if r not in set(es)][:5]
-        raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
+    g, e = _rows(got), _rows(expected)
+    if g != e:
+        missing = list((e - g).items())[:5]
+        extra = list((g - e).items())[:5]
+        raise AssertionError(f"rows differ ({sum(g.values())} vs {sum(e.values())}); "
+                             f"missing {missing}; extra {extra}")
 
 
 def assert_matches_sql(spark_df, folder: str, sql: str):
