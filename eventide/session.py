@@ -43,15 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stream checkpoints, lineage cuts and job-owned intermediate tables live
     under it, so they survive the loss of any executor.  The setting is read
-    from the session; a job fails fast when the cluster does not name one.
+    from the session; when the cluster names none, a folder under the
+    session's warehouse location is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example a distributed file system path)")
+        # The warehouse folder is the session's shared storage location.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
     return root
 
 
