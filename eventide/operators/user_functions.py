@@ -119,7 +119,8 @@ def keyed_reduce(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value_co
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
                      create: Callable[[], object], add: Callable[[object, tuple], object],
                      merge: Callable[[object, object], object], result: Callable[[object], object],
-                     value_cols: Sequence[str], result_type: str) -> DataFrame:
+                     value_cols: Sequence[str], result_type: str,
+                     max_groups_in_memory: int = 100_000) -> DataFrame:
     """Aggregate each key's tumbling window with an accumulator.
 
     Every task first folds its own rows into one accumulator per key and
@@ -136,16 +137,24 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
                                 "window_end timestamp", "_acc binary"])
     group_cols = [*keys, "window_start", "window_end"]
 
+    def emit(accs: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*gk, pickle.dumps(acc)) for gk, acc in accs.items()],
+                            columns=[*group_cols, "_acc"])
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # one accumulator per group seen by this task; flushed when the task
+        # has seen many groups, so memory stays bounded (merge is associative)
         accs = {}
         for pdf in batches:
             for row in pdf.itertuples(index=False, name=None):
                 gk, values = row[:len(group_cols)], row[len(group_cols):]
                 acc = accs.get(gk)
                 accs[gk] = add(create() if acc is None else acc, values)
+            if len(accs) >= max_groups_in_memory:
+                yield emit(accs)
+                accs = {}
         if accs:
-            yield pd.DataFrame([(*gk, pickle.dumps(acc)) for gk, acc in accs.items()],
-                               columns=[*group_cols, "_acc"])
+            yield emit(accs)
 
     partial = rows.mapInPandas(partials, partial_schema)
     out_schema = ", ".join([*(f"{k} {key_types[k]}" for k in keys), "window_start timestamp",

@@ -52,3 +52,18 @@ def topic_rejects(records: DataFrame) -> DataFrame:
     """The quarantine: ``partition, offset`` and the raw value of malformed messages."""
     return (_classified(records).where(~F.col("valid"))
             .select("partition", "offset", F.col("raw_value").alias("value")))
+
+
+def subscribe(spark, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+              max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A live subscription to ``topic`` from the earliest offset, with the
+    record shape the functions above expect.  Offsets are kept in the
+    query's checkpoint, so a restarted consumer resumes without skipping
+    messages.  Needs the Kafka data source package on the classpath."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()

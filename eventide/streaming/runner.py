@@ -132,3 +132,32 @@ def run_until_caught_up(query_df: DataFrame, folders: StreamFolders, output_mode
 def read_output(spark: SparkSession, folders: StreamFolders, schema: T.StructType | str) -> DataFrame:
     """The rows the job has appended so far."""
     return spark.read.schema(schema).parquet(folders.output)
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded text lines: every new file in ``folder`` adds its lines
+    (column ``value``).  This replaces a socket source, which runs on the
+    driver and cannot be replayed after a failure."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
+def with_event_time(df: DataFrame, ts, delay: str = "0 seconds", column: str = "ts") -> DataFrame:
+    """Use ``ts`` (a column or expression) as event time and tolerate
+    ``delay`` of disorder.  The watermark lags by ``delay`` plus 1 ms, so
+    rows exactly at the largest time seen are never treated as late; with
+    no delay this is the ascending-time case."""
+    from eventide.operators.windows import duration_micros
+    ts_col = F.col(ts) if isinstance(ts, str) else ts
+    lag_ms = duration_micros(delay) // 1000 + 1
+    return df.withColumn(column, ts_col.cast("timestamp")).withWatermark(column, f"{lag_ms} milliseconds")
+
+
+def start_console(query_df: DataFrame, output_mode: str = "append", checkpoint: str | None = None):
+    """Print a stream's results as they are produced (for inspection)."""
+    writer = query_df.writeStream.outputMode(output_mode).format("console")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -141,3 +141,16 @@ def test_count_windows(spark):
                                            {"lo": (F.min, "temperature")}, target_rows=3)
     assert sorted((r["end_number"], r["readings"], r["lo"]) for r in sliding.collect()) == \
         [(5, 5, 1.0), (10, 10, 1.0), (15, 10, 6.0), (20, 10, 11.0)]
+
+
+def test_stream_lines_and_event_time(spark, scratch_dir):
+    import os
+    from eventide.streaming.runner import stream_lines, with_event_time
+    os.makedirs(os.path.join(scratch_dir, "in"))
+    with open(os.path.join(scratch_dir, "in", "a.txt"), "w") as fh:
+        fh.write("k 1\nk 2\n")
+    lines = stream_lines(spark, os.path.join(scratch_dir, "in"))
+    assert lines.isStreaming and lines.columns == ["value"]
+    timed = with_event_time(lines.withColumn("s", F.split("value", " ").getItem(1).cast("long")),
+                            F.timestamp_seconds("s"), "5 seconds")
+    assert timed.isStreaming and "ts" in timed.columns
