@@ -23,11 +23,13 @@ def latest_per_key(df: DataFrame, key: str, value: str, ts: str = "ts",
             .agg(F.max_by(F.col(value), F.struct(F.col(ts), F.col(seq))).alias(value)))
 
 
-def merge_statement(target: str, staging: str, key: str, key_out: str, value: str,
-                    value_out: str) -> str:
-    return (f"MERGE INTO {target} t USING {staging} s ON t.{key_out} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value_out} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key_out}, {value_out}) VALUES (s.{key}, s.{value})")
+def merge_statement(target: str, staging: str, key_out: str, value_out: str) -> str:
+    """Standard MERGE from the staging table, whose columns carry the
+    target's names."""
+    return (f"MERGE INTO {target} t USING {staging} s ON t.{key_out} = s.{key_out} "
+            f"WHEN MATCHED THEN UPDATE SET {value_out} = s.{value_out} "
+            f"WHEN NOT MATCHED THEN INSERT ({key_out}, {value_out}) "
+            f"VALUES (s.{key_out}, s.{value_out})")
 
 
 def _execute(spark: SparkSession, url: str, statements, properties: dict) -> None:
@@ -50,14 +52,21 @@ def _execute(spark: SparkSession, url: str, statements, properties: dict) -> Non
 def upsert_latest(spark: SparkSession, batch: DataFrame, url: str, target: str,
                   key: str, value: str, key_out: str = "id", value_out: str = "temp",
                   staging: str | None = None, properties: dict | None = None,
-                  merge_sql: str | None = None) -> None:
-    """Fold a batch of readings into the target table in one statement."""
+                  merge_sql: str | None = None, key_type: str = "VARCHAR(255)") -> None:
+    """Fold a batch of readings into the target table in one statement.
+
+    The staging table is written by Spark's JDBC writer, which quotes
+    column names; give ``key_out`` and ``value_out`` in the case the
+    database stores unquoted names (upper case for most, lower case for
+    some) so the statement finds them."""
     properties = dict(properties or {})
     staging = staging or f"{target}_staging"
-    latest = latest_per_key(batch, key, value)
+    latest = (latest_per_key(batch, key, value)
+              .select(F.col(key).alias(key_out), F.col(value).alias(value_out)))
     (latest.write.mode("overwrite").option("truncate", "true")
+     .option("createTableColumnTypes", f"{key_out} {key_type}")
      .jdbc(url, staging, properties=properties))
-    sql = merge_sql or merge_statement(target, staging, key, key_out, value, value_out)
+    sql = merge_sql or merge_statement(target, staging, key_out, value_out)
     _execute(spark, url, [sql], properties)
 
 
