@@ -7,7 +7,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.operators import running as run_ops
+from eventide.operators import running as run_ops, scan
 from eventide.operators.windows import duration_micros
 
 
@@ -42,6 +42,8 @@ def rising_alert(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: s
     """
     hold_us = duration_micros(hold)
     rows = df.where(F.col(value).isNotNull())
+    if bucket is None:
+        bucket = scan.auto_time_bucket(rows, keys, ts, target_rows)
     prev = run_ops.previous_value(rows, keys, ts, seq, value, "_prev",
                                   bucket=bucket, target_rows=target_rows)
     flagged = (prev.withColumn("_rise", F.col("_prev").isNotNull() & (F.col(value) > F.col("_prev")))

@@ -101,6 +101,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
         f"_loc_{name}": _AGG[kind](_c(expr)).over(w_local)
         for name, (kind, expr) in specs.items()})
 
+    # Bucket totals are a separate aggregate of the (column-pruned) input,
+    # reduced map-side before their small shuffle.
     partial = d.groupBy(*keys, BUCKET).agg(*[
         _AGG[kind](_c(expr)).alias(f"_part_{name}")
         for name, (kind, expr) in specs.items()])
