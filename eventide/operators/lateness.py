@@ -1,6 +1,6 @@
 """Late data against an ascending watermark.
 
-Rows are judged in arrival order (``seq``) over all keys.  The watermark
+Rows are assessed in arrival order (``seq``) over all keys.  The watermark
 before a row is the largest event time of all earlier rows minus the
 allowed disorder ``delay`` minus 1 ms (none before the first row), so it
 advances after every row instead of on a wall-clock period and results are

@@ -220,10 +220,10 @@ def click_browse_join_stream(spark: SparkSession, folder: str, delay: str = "1 h
 
 # ------------------------------------------ exact watermark, two stages
 
-def _views_judged(kind: str):
+def _views_classified(kind: str):
     """Stage one of the view jobs: keep each view for every window whose
     end is later than the largest time of all earlier views."""
-    def judge(traced: DataFrame) -> DataFrame:
+    def classify(traced: DataFrame) -> DataFrame:
         if kind == "sliding":
             starts = F.explode(F.sequence(F.lit(0), F.lit(11)))
             base = F.unix_micros(F.window("ts", "5 minutes").start)
@@ -236,7 +236,7 @@ def _views_judged(kind: str):
         end_us = F.unix_micros("window_start") + F.lit(size)
         keep = F.col("prior_max").isNull() | (end_us > F.unix_micros("prior_max"))
         return out.where(keep).select("window_start", "item_id", "user_id", "ts")
-    return judge
+    return classify
 
 
 def _view_stage(spark, folder, folders, kind, max_files):
@@ -244,8 +244,8 @@ def _view_stage(spark, folder, folders, kind, max_files):
     views = parse_behavior_log(lines).where(F.col("behavior") == "pv")
     stage = folders.stage("stage")
     progress = folders.stage("progress")
-    run_until_caught_up(views, stage, foreach_batch=jobs.judge_against_watermark(
-        stage.output, progress.output, _views_judged(kind)))
+    run_until_caught_up(views, stage, foreach_batch=jobs.classify_against_watermark(
+        stage.output, progress.output, _views_classified(kind)))
     return stage
 
 
@@ -325,12 +325,50 @@ def hot_items_stream(spark: SparkSession, folder: str, max_files: int | None = N
         "window_start timestamp, window_end timestamp, rank int, item_id string, views bigint")
 
 
+def tumbling_key_count_stream(spark: SparkSession, folder: str, disorder: str = "5 seconds",
+                              max_files: int | None = None, run_id: str | None = None,
+                              finish: bool = True) -> DataFrame:
+    """Per-key counts in 5 s windows over the timed lines read as a stream,
+    tolerating ``disorder``; each window is emitted once, when it closes.
+
+    Stage one keeps a row when its window's last millisecond is after the
+    watermark before it (largest earlier time minus ``disorder`` minus
+    1 ms); stage two counts the kept rows and emits a window once the
+    stream's watermark passes it.
+    """
+    folders = new_job(spark, "tumbling_key_count_stream", run_id)
+    rows = parse_keyed_times(_stream(spark, folder, "timed_lines", LINES_SCHEMA, max_files))
+    lag_us = duration_micros(disorder) + 1000
+
+    def classify(traced: DataFrame) -> DataFrame:
+        w = F.window("ts", "5 seconds")
+        keep = (F.col("prior_max").isNull()
+                | (F.unix_micros(w.end) - F.lit(1000) > F.unix_micros("prior_max") - F.lit(lag_us)))
+        return traced.where(keep).select("key", w.start.alias("window_start"))
+
+    stage = folders.stage("stage")
+    run_until_caught_up(rows, stage, foreach_batch=jobs.classify_against_watermark(
+        stage.output, folders.stage("progress").output, classify))
+    kept = jobs.stage_stream(spark, stage.output, "key string, window_start timestamp")
+    window_lag = f"{(duration_micros(disorder) + duration_micros('5 seconds')) // 1000} milliseconds"
+    counts = (with_end_of_input(spark, kept, folders, "window_start")
+              .withWatermark("window_start", window_lag)
+              .groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("rows"))
+              .select("key", "window_start",
+                      (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"),
+                      "rows"))
+    _finish(spark, folders, counts, _append_batches(folders.output), finish)
+    return jobs.rows_of_batches(spark, folders.output,
+                                "key string, window_start timestamp, window_end timestamp, "
+                                "rows bigint").where(F.col("key").isNotNull())
+
+
 def allowed_lateness_stream(spark: SparkSession, folder: str, max_files: int | None = None,
                             run_id: str | None = None, finish: bool = True) -> DataFrame:
     """Five-second counts per key kept open eight more seconds, with an
     updated count for every absorbed late row.
 
-    Stage one judges every row against the exact watermark (on time,
+    Stage one classifies every row against the exact watermark (on time,
     absorbed or dropped).  Stage two counts on-time rows per window and
     emits the count when the window closes; stage three counts each
     window's kept rows in arrival order and emits one update per absorbed
@@ -341,7 +379,7 @@ def allowed_lateness_stream(spark: SparkSession, folder: str, max_files: int | N
     rows = parse_keyed_times(lines)
     late_us = duration_micros("8 seconds")
 
-    def judge(traced: DataFrame) -> DataFrame:
+    def classify(traced: DataFrame) -> DataFrame:
         w = F.window("ts", "5 seconds")
         last_us = F.unix_micros(w.end) - F.lit(1000)
         wm = F.unix_micros("prior_max") - F.lit(1000)
@@ -351,8 +389,8 @@ def allowed_lateness_stream(spark: SparkSession, folder: str, max_files: int | N
                 .select("seq", "key", w.start.alias("window_start"), "ts", "status"))
 
     stage = folders.stage("stage")
-    run_until_caught_up(rows, stage, foreach_batch=jobs.judge_against_watermark(
-        stage.output, folders.stage("progress").output, judge))
+    run_until_caught_up(rows, stage, foreach_batch=jobs.classify_against_watermark(
+        stage.output, folders.stage("progress").output, classify))
     kept_schema = "seq bigint, key string, window_start timestamp, ts timestamp, status int"
 
     closes = folders.stage("closes")

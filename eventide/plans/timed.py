@@ -84,7 +84,7 @@ FROM w WHERE wm_us IS NULL OR last_us > wm_us GROUP BY ALL
 
 ALLOWED_LATENESS_COUNTS_SQL = f"""
 WITH w AS ({_windowed_sql(0)}),
-judged AS (
+classified AS (
   SELECT *, CASE WHEN wm_us IS NULL OR last_us > wm_us THEN 'on_time'
                  WHEN wm_us < last_us + 8000000 THEN 'absorbed'
                  ELSE 'dropped' END AS status
@@ -93,7 +93,7 @@ judged AS (
 kept AS (
   SELECT *, count(*) OVER (PARTITION BY key, window_start ORDER BY seq
                            ROWS UNBOUNDED PRECEDING) AS r
-  FROM judged WHERE status <> 'dropped'
+  FROM classified WHERE status <> 'dropped'
 )
 SELECT key, window_start, window_end, count(*) AS rows, false AS is_update
 FROM kept WHERE status = 'on_time' GROUP BY key, window_start, window_end

@@ -5,7 +5,7 @@
 * :func:`changelog_batch` / :func:`latest_rows` keep an update-mode
   aggregation as an append-only changelog table whose latest row per key
   is the current value; a replayed batch overwrites its own partition.
-* :func:`judge_against_watermark` is the first stage of jobs whose late-row
+* :func:`classify_against_watermark` is the first stage of jobs whose late-row
   rule uses the watermark in force before every row (the largest earlier
   event time over all keys): each micro-batch gets the maximum of the
   batches before it from a small progress table, finishes the prefix
@@ -76,12 +76,12 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def judge_against_watermark(stage_path: str, progress_path: str,
-                            judge: Callable[[DataFrame], DataFrame], ts: str = "ts",
+def classify_against_watermark(stage_path: str, progress_path: str,
+                            classify: Callable[[DataFrame], DataFrame], ts: str = "ts",
                             seq: str = "seq", target_rows: int = 1_000_000):
     """A ``foreachBatch`` function for the first stage of an exact-lateness job.
 
-    ``judge`` receives the batch with ``prior_max`` (the largest ``ts`` of
+    ``classify`` receives the batch with ``prior_max`` (the largest ``ts`` of
     all earlier rows, micro-batches before this one included; null for the
     first row) and returns the rows to keep for the next stage.
     """
@@ -99,7 +99,7 @@ def judge_against_watermark(stage_path: str, progress_path: str,
         if carry is not None:
             traced = traced.withColumn("_prior_us", F.greatest(F.col("_prior_us"), F.lit(carry)))
         traced = traced.withColumn("prior_max", F.timestamp_micros("_prior_us")).drop("_prior_us")
-        (judge(traced).write.mode("overwrite").parquet(
+        (classify(traced).write.mode("overwrite").parquet(
             os.path.join(stage_path, f"batch_id={batch_id}")))
         top = rows.agg(F.max(F.unix_micros(ts))).first()[0]
         top = max(v for v in (top, carry) if v is not None) if (top is not None or carry is not None) else None

@@ -27,6 +27,7 @@ def split_table(spark, src_folder, name, dest_folder, parts, order="seq"):
     (streams.failed_login_stream, events.FAILED_LOGIN_SEQUENCE_SQL, ["login_events"]),
     (streams.hot_items_stream, streams.HOT_ITEMS_STREAM_SQL, ["behavior_log"]),
     (streams.allowed_lateness_stream, timed.ALLOWED_LATENESS_COUNTS_SQL, ["timed_lines"]),
+    (streams.tumbling_key_count_stream, timed.TUMBLING_KEY_COUNT_SQL, ["timed_lines"]),
 ], ids=lambda v: getattr(v, "__name__", None))
 def test_split_into_micro_batches(spark, sf001, scratch_dir, job, sql, tables):
     for t in tables:
