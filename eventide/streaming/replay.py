@@ -10,7 +10,8 @@ rows stamped ``T`` by giving it a smaller ``kind``.  The result does not
 depend on how the input was cut into micro-batches as long as rows are at
 most the watermark delay out of order.
 
-Rows of the buffer are ``(ts_us, kind, seq, payload_json)``.  Only the
+The buffer holds chunks: one JSON list of ``[ts_us, kind, seq, payload]``
+rows per arrival batch (one state entry per chunk, not per row).  Only
 rows inside the watermark delay are buffered, so state per key is bounded
 by the key's rate times the delay.
 """
@@ -27,7 +28,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from eventide.streaming.runner import END_FLAG
 
-BUFFER_SCHEMA = "ts long, kind int, seq long, payload string"
+BUFFER_SCHEMA = "chunk string"
 FOLD_SCHEMA = "json string"
 
 
@@ -96,11 +97,9 @@ class OrderedReplay(StatefulProcessor):
             kinds = pdf[self.kind_col].astype("int64").to_numpy()
             seqs = pdf[self.seq_col].fillna(-1).astype("int64").to_numpy()
             payload = pdf[self.payload_cols]
-            records = []
-            for i, row in enumerate(payload.itertuples(index=False, name=None)):
-                body = json.dumps([_plain(v) for v in row])
-                records.append((int(ts[i]), int(kinds[i]), int(seqs[i]), body))
-            self.buffer.appendList(records)
+            records = [[int(ts[i]), int(kinds[i]), int(seqs[i]), [_plain(v) for v in row]]
+                       for i, row in enumerate(payload.itertuples(index=False, name=None))]
+            self.buffer.appendValue((json.dumps(records),))
             low = int(ts.min())
             earliest = low if earliest is None else min(earliest, low)
         if earliest is not None:
@@ -118,24 +117,24 @@ class OrderedReplay(StatefulProcessor):
         if watermark_ms is None or watermark_ms < 0:
             return None
         limit_us = watermark_ms * 1000 + 999
-        pending = list(self.buffer.get()) if self.buffer.exists() else []
-        ready = [tuple(r) for r in pending if r[0] <= limit_us]
+        chunks = list(self.buffer.get()) if self.buffer.exists() else []
+        pending = [r for chunk in chunks for r in json.loads(chunk[0])]
+        ready = [(r[0], r[1], r[2], json.dumps(r[3])) for r in pending if r[0] <= limit_us]
         if not ready:
             return None
-        rest = [tuple(r) for r in pending if r[0] > limit_us]
+        rest = [r for r in pending if r[0] > limit_us]
         heapq.heapify(ready)
         state = json.loads(self.state.get()[0]) if self.state.exists() else self.fold.initial()
         emitted = []
         names = self.payload_cols
 
         def schedule(ts_us: int, kind: int, payload: dict) -> None:
-            body = json.dumps([payload.get(n) for n in names])
-            item = (int(ts_us), int(kind), -1, body)
-            if item[0] <= limit_us:
-                heapq.heappush(ready, item)
+            values = [payload.get(n) for n in names]
+            if ts_us <= limit_us:
+                heapq.heappush(ready, (int(ts_us), int(kind), -1, json.dumps(values)))
             else:
-                rest.append(item)
-                self.handle.registerTimer(item[0] // 1000)
+                rest.append([int(ts_us), int(kind), -1, values])
+                self.handle.registerTimer(int(ts_us) // 1000)
 
         key_value = key[0] if isinstance(key, tuple) and len(key) == 1 else key
         while ready:
@@ -145,7 +144,7 @@ class OrderedReplay(StatefulProcessor):
             self.fold.on_event(key_value, state, event, emitted.append, schedule)
         self.state.update((json.dumps(state),))
         if rest:
-            self.buffer.put(rest)
+            self.buffer.put([(json.dumps(rest),)])
             self.handle.registerTimer(min(r[0] for r in rest) // 1000)
         else:
             self.buffer.clear()
