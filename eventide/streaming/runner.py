@@ -84,9 +84,9 @@ def with_end_of_input(spark: SparkSession, stream: DataFrame, folders: StreamFol
     return data.unionByName(control, allowMissingColumns=True)
 
 
-def drain(spark: SparkSession, folders: StreamFolders, ts: str, step: int = 1) -> None:
-    """Write an end-of-input row for a job that reads ``with_end_of_input``."""
-    path = os.path.join(folders.control, f"end-{step}")
+def drain(spark: SparkSession, folders: StreamFolders, ts: str) -> None:
+    """Write the end-of-input row for a job that reads ``with_end_of_input``."""
+    path = os.path.join(folders.control, "end")
     (spark.range(1).select(F.to_timestamp(F.lit(END_OF_INPUT_TS)).alias(ts))
      .write.mode("overwrite").parquet(path))
 
@@ -94,13 +94,11 @@ def drain(spark: SparkSession, folders: StreamFolders, ts: str, step: int = 1) -
 def finish_input(spark: SparkSession, folders: StreamFolders, ts: str, rerun) -> None:
     """Mark the input complete and let the job emit everything still open.
 
-    The first end-of-input row moves the watermark; operators evict on the
-    batch after that, so a second row gives the job that batch even when
-    the trigger runs no batch without data.
+    The end-of-input row moves the watermark; the trigger then runs one more
+    batch without data, in which operators evict their state and timers fire.
     """
-    for step in (1, 2):
-        drain(spark, folders, ts, step)
-        rerun()
+    drain(spark, folders, ts)
+    rerun()
 
 
 def run_until_caught_up(query_df: DataFrame, folders: StreamFolders, output_mode: str = "append",
