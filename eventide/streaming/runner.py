@@ -102,9 +102,26 @@ def finish_input(spark: SparkSession, folders: StreamFolders, ts: str, rerun) ->
 
 
 def run_until_caught_up(query_df: DataFrame, folders: StreamFolders, output_mode: str = "append",
-                        timeout_s: int = 600, foreach_batch=None, name: str | None = None):
+                        timeout_s: int = 600, foreach_batch=None, name: str | None = None,
+                        state_partitions: int | None = None):
     """Process everything available now, then stop.  Output goes to
-    ``folders.output`` as parquet (or to ``foreach_batch``)."""
+    ``folders.output`` as parquet (or to ``foreach_batch``).
+
+    A stream's state partitions are fixed when it first starts and kept in
+    its checkpoint; they default to the cluster's parallelism (one state
+    store per core), not the batch shuffle setting.
+    """
+    spark = query_df.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return _run(query_df, folders, output_mode, timeout_s, foreach_batch, name)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _run(query_df, folders, output_mode, timeout_s, foreach_batch, name):
     writer = (query_df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", folders.checkpoint)
               .trigger(availableNow=True))
