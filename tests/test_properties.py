@@ -98,3 +98,44 @@ def test_gate_equals_model(spark, readings, controls, width):
         "sensor_id string, duration_ms long, ts timestamp")
     out = joins.timed_gate(rd, ctl, ["sensor_id"], "ts", "duration_ms", target_rows=width)
     assert sorted(r["seq"] for r in out.collect()) == gate_model(controls, readings)
+
+
+@SETTINGS
+@given(controls=st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["HIGH", "LOW"])), max_size=8),
+       events=st.lists(st.integers(0, 40), min_size=1, max_size=20),
+       width=st.integers(1, 50))
+def test_latest_state_equals_model(spark, controls, events, width):
+    ctl = spark.createDataFrame([(i, lvl, BASE + dt.timedelta(seconds=t))
+                                 for i, (t, lvl) in enumerate(controls)],
+                                "seq long, level string, ts timestamp")
+    ev = spark.createDataFrame([(100 + i, BASE + dt.timedelta(seconds=t)) for i, t in enumerate(events)],
+                               "id long, ts timestamp")
+    out = joins.latest_state_join(ev, ctl, "ts", "seq", "level", "LOW", target_rows=width)
+    got = sorted((r["id"], r["level"]) for r in out.collect())
+    expected = []
+    for i, t in enumerate(events):
+        before = [(ct, s, lvl) for s, (ct, lvl) in enumerate(controls) if ct <= t]
+        expected.append((100 + i, max(before)[2] if before else "LOW"))
+    assert got == sorted(expected)
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["u1", "u2"]), st.integers(0, 30),
+                                 st.sampled_from(["fail", "success"])), min_size=1, max_size=30),
+       width=st.integers(1, 20))
+def test_sequence_matches_equal_model(spark, events, width):
+    from eventide.operators import patterns
+    df = spark.createDataFrame([(i, u, e, BASE + dt.timedelta(seconds=t))
+                                for i, (u, t, e) in enumerate(events)],
+                               "seq long, user_id string, event_type string, ts timestamp")
+    out = patterns.match_sequence(df, ["user_id"], "ts", "seq", [F.col("event_type") == "fail"] * 3,
+                                  "5 seconds", ["event_type"], target_rows=width)
+    got = sorted(r["seq_1"] for r in out.collect())
+    expected = []
+    for user in {u for u, _, _ in events}:
+        rows = sorted((t, i, e) for i, (u, t, e) in enumerate(events) if u == user)
+        for j in range(len(rows) - 2):
+            trio = rows[j:j + 3]
+            if all(r[2] == "fail" for r in trio) and trio[2][0] - trio[0][0] < 5:
+                expected.append(trio[0][1])
+    assert got == sorted(expected)
