@@ -142,3 +142,16 @@ def write_topic_readings(spark: SparkSession, folder: str, out_path: str,
     """Store typed readings and quarantine malformed messages."""
     write_table(parse_topic_readings(spark, folder), out_path)
     write_table(topic_quarantine(spark, folder), quarantine_path)
+
+
+def consume_topic_values(spark: SparkSession, bootstrap_servers: str, topic_name: str,
+                         run_id: str | None = None) -> DataFrame:
+    """Consume the topic from the earliest offset and append every message
+    value as text to a table; offsets live in the job's checkpoint, so a
+    restarted consumer resumes where it stopped without skipping messages."""
+    from eventide.streaming.runner import new_job, read_output, run_until_caught_up
+    folders = new_job(spark, "consume_topic_values", run_id)
+    values = topic_source.read_topic_values(topic_source.subscribe(spark, bootstrap_servers,
+                                                                   topic_name))
+    run_until_caught_up(values, folders)
+    return read_output(spark, folders, "partition int, offset bigint, value string")
