@@ -15,21 +15,38 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, value: str, ts: str = "ts",
-                   seq: str = "seq") -> DataFrame:
+                   seq: str = "seq", keep_order: bool = False) -> DataFrame:
     """One row per key with the value of its greatest ``(ts, seq)`` row; an
-    aggregate with partial aggregation, so a hot key costs one row per task."""
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(key)
-            .agg(F.max_by(F.col(value), F.struct(F.col(ts), F.col(seq))).alias(value)))
+    aggregate with partial aggregation, so a hot key costs one row per task.
+    With ``keep_order`` the winning ``ts`` and ``seq`` are kept too."""
+    best = F.max_by(F.struct(F.col(value).alias(value), F.col(ts).alias(ts), F.col(seq).alias(seq)),
+                    F.struct(F.col(ts), F.col(seq)))
+    out = df.where(F.col(value).isNotNull()).groupBy(key).agg(best.alias("_best"))
+    cols = [key, F.col(f"_best.{value}").alias(value)]
+    if keep_order:
+        cols += [F.col(f"_best.{ts}").alias(ts), F.col(f"_best.{seq}").alias(seq)]
+    return out.select(*cols)
 
 
-def merge_statement(target: str, staging: str, key_out: str, value_out: str) -> str:
+def merge_statement(target: str, staging: str, key_out: str, value_out: str,
+                    order_out: tuple[str, str] | None = None) -> str:
     """Standard MERGE from the staging table, whose columns carry the
-    target's names."""
+    target's names.  With ``order_out`` (the target's time and sequence
+    columns) a row is only replaced by a newer one, so batches may arrive
+    in any order."""
+    if order_out is None:
+        return (f"MERGE INTO {target} t USING {staging} s ON t.{key_out} = s.{key_out} "
+                f"WHEN MATCHED THEN UPDATE SET {value_out} = s.{value_out} "
+                f"WHEN NOT MATCHED THEN INSERT ({key_out}, {value_out}) "
+                f"VALUES (s.{key_out}, s.{value_out})")
+    ts_out, seq_out = order_out
+    newer = (f"(t.{ts_out} IS NULL OR s.{ts_out} > t.{ts_out} "
+             f"OR (s.{ts_out} = t.{ts_out} AND s.{seq_out} >= t.{seq_out}))")
     return (f"MERGE INTO {target} t USING {staging} s ON t.{key_out} = s.{key_out} "
-            f"WHEN MATCHED THEN UPDATE SET {value_out} = s.{value_out} "
-            f"WHEN NOT MATCHED THEN INSERT ({key_out}, {value_out}) "
-            f"VALUES (s.{key_out}, s.{value_out})")
+            f"WHEN MATCHED AND {newer} THEN UPDATE SET {value_out} = s.{value_out}, "
+            f"{ts_out} = s.{ts_out}, {seq_out} = s.{seq_out} "
+            f"WHEN NOT MATCHED THEN INSERT ({key_out}, {value_out}, {ts_out}, {seq_out}) "
+            f"VALUES (s.{key_out}, s.{value_out}, s.{ts_out}, s.{seq_out})")
 
 
 def _execute(spark: SparkSession, url: str, statements, properties: dict) -> None:
@@ -52,7 +69,8 @@ def _execute(spark: SparkSession, url: str, statements, properties: dict) -> Non
 def upsert_latest(spark: SparkSession, batch: DataFrame, url: str, target: str,
                   key: str, value: str, key_out: str = "id", value_out: str = "temp",
                   staging: str | None = None, properties: dict | None = None,
-                  merge_sql: str | None = None, key_type: str = "VARCHAR(255)") -> None:
+                  merge_sql: str | None = None, key_type: str = "VARCHAR(255)",
+                  order_out: tuple[str, str] | None = None) -> None:
     """Fold a batch of readings into the target table in one statement.
 
     The staging table is written by Spark's JDBC writer, which quotes
@@ -61,12 +79,15 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, url: str, target: str,
     some) so the statement finds them."""
     properties = dict(properties or {})
     staging = staging or f"{target}_staging"
-    latest = (latest_per_key(batch, key, value)
-              .select(F.col(key).alias(key_out), F.col(value).alias(value_out)))
+    latest = latest_per_key(batch, key, value, keep_order=order_out is not None)
+    cols = [F.col(key).alias(key_out), F.col(value).alias(value_out)]
+    if order_out is not None:
+        cols += [F.col("ts").alias(order_out[0]), F.col("seq").alias(order_out[1])]
+    latest = latest.select(*cols)
     (latest.write.mode("overwrite").option("truncate", "true")
      .option("createTableColumnTypes", f"{key_out} {key_type}")
      .jdbc(url, staging, properties=properties))
-    sql = merge_sql or merge_statement(target, staging, key_out, value_out)
+    sql = merge_sql or merge_statement(target, staging, key_out, value_out, order_out)
     _execute(spark, url, [sql], properties)
 
 

@@ -54,3 +54,19 @@ def test_topic_records_round_trip(spark):
     back = [r[0] for r in recs.select(F.col("value").cast("string")).collect()]
     assert back == ["hello world kafka", "", "  "]
     assert recs.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_upsert_keeps_newer_rows_across_batches(spark):
+    url = "jdbc:derby:memory:ordered;create=true"
+    _execute(spark, url, "CREATE TABLE temps (id VARCHAR(64) PRIMARY KEY, temp DOUBLE, "
+                         "ts TIMESTAMP, seq BIGINT)")
+    schema = "seq long, sensor_id string, ts string, temperature double"
+    newer = spark.createDataFrame([(5, "a", "2026-03-02 00:00:09", 9.0)], schema)
+    older = spark.createDataFrame([(1, "a", "2026-03-02 00:00:01", 1.0),
+                                   (2, "b", "2026-03-02 00:00:01", 2.0)], schema)
+    for batch in (newer, older, newer):
+        jdbc.upsert_latest(spark, batch.withColumn("ts", F.to_timestamp("ts")), url, "temps",
+                           "sensor_id", "temperature", key_out="ID", value_out="TEMP",
+                           order_out=("TS", "SEQ"))
+    rows = spark.read.jdbc(url, "temps").collect()
+    assert sorted((r["ID"], r["TEMP"]) for r in rows) == [("a", 9.0), ("b", 2.0)]
