@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from eventide.functions.text import space_tokens
 from eventide.operators.windows import duration_micros
+from eventide.sinks import jdbc
 from eventide.sources.behavior_log import parse_behavior_log
 from eventide.sources.keyed_times import parse_keyed_times
 from eventide.streaming import jobs, replay
@@ -476,3 +477,19 @@ SELECT sensor_id, count(*) AS readings, min(temperature) AS min_temperature,
        max(temperature) AS max_temperature
 FROM sensor_readings GROUP BY sensor_id
 """
+
+
+def upsert_latest_temps_stream(spark: SparkSession, folder: str, url: str, target: str = "temps",
+                               key_out: str = "id", value_out: str = "temp",
+                               order_out: tuple[str, str] = ("ts", "seq"),
+                               properties: dict | None = None, max_files: int | None = None,
+                               run_id: str | None = None) -> None:
+    """Keep a database table at each sensor's latest temperature as readings
+    stream in: every micro-batch is reduced to one row per sensor and merged
+    in one statement that only replaces a row with a newer reading, so
+    replays and out-of-order batches leave the same table."""
+    folders = new_job(spark, "upsert_latest_temps_stream", run_id)
+    readings = _stream(spark, folder, "sensor_readings", SENSOR_SCHEMA, max_files)
+    run_until_caught_up(readings, folders, foreach_batch=jdbc.upsert_stream_batch(
+        url, target, "sensor_id", "temperature", key_out=key_out, value_out=value_out,
+        order_out=order_out, properties=properties))

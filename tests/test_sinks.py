@@ -70,3 +70,19 @@ def test_upsert_keeps_newer_rows_across_batches(spark):
                            order_out=("TS", "SEQ"))
     rows = spark.read.jdbc(url, "temps").collect()
     assert sorted((r["ID"], r["TEMP"]) for r in rows) == [("a", 9.0), ("b", 2.0)]
+
+
+def test_streamed_upsert_equals_batch(spark, sf001, scratch_dir):
+    from eventide.plans import delivery, streams
+    from tests.helpers import assert_matches_sql
+    from tests.test_streams import split_table
+    url = "jdbc:derby:memory:streamed;create=true"
+    _execute(spark, url, "CREATE TABLE temps (id VARCHAR(64) PRIMARY KEY, temp DOUBLE, "
+                         "ts TIMESTAMP, seq BIGINT)")
+    for row in spark.read.parquet(f"{sf001}/sensor_temps.parquet").collect():
+        _execute(spark, url, f"INSERT INTO temps (id, temp) VALUES ('{row['id']}', {row['temp']})")
+    split_table(spark, sf001, "sensor_readings", scratch_dir, 3)
+    streams.upsert_latest_temps_stream(spark, scratch_dir, url, key_out="ID", value_out="TEMP",
+                                       order_out=("TS", "SEQ"), max_files=1)
+    table = spark.read.jdbc(url, "temps").select(F.col("ID").alias("id"), F.col("TEMP").alias("temp"))
+    assert_matches_sql(table, sf001, delivery.UPSERT_LATEST_TEMPS_SQL)
