@@ -19,7 +19,9 @@ HALF = np.uint64(32)
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, and a share of the table for each: one slot, and the
     rest in proportion to the counts."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     rest = (1 << TABLE_BITS) - len(symbols)
     if rest < 0:
         raise ValueError(f"at most {1 << TABLE_BITS} distinct ids can share a table")
@@ -37,7 +39,9 @@ def encode_blocks(ids: np.ndarray, block: int) -> dict[str, np.ndarray]:
     n_blocks = -(-len(ids) // block)
     # the last block is filled up with the most frequent id, which costs least
     codes = np.full(n_blocks * block, np.argmax(shares) if len(shares) else 0, np.int64)
-    codes[:len(ids)] = np.searchsorted(symbols, ids)
+    code_of = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 0, np.int64)
+    code_of[symbols] = np.arange(len(symbols))
+    codes[:len(ids)] = code_of[ids]
     codes = np.ascontiguousarray(codes.reshape(n_blocks, block).T)
     share = shares.astype(np.uint64)
     first = np.cumsum(share) - share

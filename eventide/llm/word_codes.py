@@ -12,11 +12,18 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from eventide.llm.text_batches import text_bytes
 
+# Kinds of bytes: visible ASCII, letters of ASCII, and marks that end a clause.
+_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
+_STOP = np.isin(np.arange(256), list(b",.;:!?"))
+_GAP = np.isin(np.arange(256), list(b" \n"))
+
 _CODERS: dict[str, WordCoder] = {}
 
 
@@ -27,26 +34,26 @@ def read_tokenizer(spark: SparkSession, path: str):
 
 
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions that start a word: those of texts, and each space or line feed
-    right after a visible ASCII character or a letter of U+00C0 to U+00FF."""
-    at = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    at = at[at > 0]
-    before = data[at - 1]
-    latin = (data[np.maximum(at - 2, 0)] == 0xC3) & (before >= 0x80)
-    at = at[((before > 0x20) & (before < 0x7F)) | latin]
-    return np.unique(np.concatenate([at, offsets]))
+    """Positions that start a word: those of texts; each space or line feed right
+    after a visible ASCII character or a letter of U+00C0 to U+00FF; and each
+    stop mark right after a letter of ASCII. No token crosses these."""
+    start = np.zeros(len(data) + 1, bool)
+    if len(data):
+        before = _VISIBLE[data]
+        before[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80)
+        start[1:-1] = (_GAP[data[1:]] & before[:-1]) | (_STOP[data[1:]] & _LETTER[data[:-1]])
+    start[offsets] = True
+    return np.flatnonzero(start)
 
 
 class WordCoder:
-    """Encodes words with the tokenizers library and remembers up to ``keep``
-    of them between batches, which only saves time."""
+    """Encodes texts with the tokenizers library, each distinct word once."""
 
-    def __init__(self, definition: str, keep: int = 500_000):
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.keep = keep
+        self.piece_sizes = pc.binary_length(pieces(definition)).to_numpy()
 
     @classmethod
     def of(cls, definition: str) -> WordCoder:
@@ -56,44 +63,56 @@ class WordCoder:
             _CODERS[definition] = cls(definition)
         return _CODERS[definition]
 
-    def codes(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.keep:
-            self.known = {}
-        known = self.known
-        new = [w for w in words if w not in known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-        return [known[w] for w in words]
+    def word_ids(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some words in a row, where those of each word start, and
+        how many there are.
+
+        Words made of one space and visible characters come apart again when
+        they are encoded as one text, which takes less time than word by word.
+        """
+        data, offsets = text_bytes(words)
+        first, last = offsets[:-1], np.maximum(offsets[1:] - 1, 0)
+        plain = np.diff(offsets) > 1
+        plain[plain] = (data[first[plain]] == 0x20) & _VISIBLE[data[first[plain] + 1]] & _VISIBLE[data[last[plain]]]
+        joined, ends = text_bytes(words.filter(pa.array(plain)))
+        edges = ends[np.arange(0, len(ends) + 1000, 1000).clip(max=len(ends) - 1)]
+        texts = [str(memoryview(joined[a:b]), "utf-8") for a, b in zip(edges[:-1], edges[1:])]
+        texts += words.filter(pa.array(~plain)).to_pylist()
+        parts = []
+        for at in range(0, len(texts), 5000):
+            codes = self.tokenizer.encode_batch_fast(texts[at:at + 5000], add_special_tokens=False)
+            parts += [np.array(code.ids, np.uint32) for code in codes]
+        ids = np.concatenate(parts or [np.zeros(0, np.uint32)])
+        # the bytes of the pieces so far tell where each word ends
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        stops = np.searchsorted(np.cumsum(self.piece_sizes[ids]), np.cumsum(np.diff(offsets)[order]), side="right")
+        starts, counts = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        counts[order] = np.diff(stops, prepend=0)
+        starts[order] = stops - counts[order]
+        return ids, starts, counts
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where those of each text begin."""
-        word_of, table, first = self._words(column)
-        sizes = np.array([len(code) // 4 for code in table], np.int64)
-        flat = np.frombuffer(b"".join(table), "<u4")
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        counts = sizes[word_of]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        place = np.arange(ends[-1]) + np.repeat(starts[word_of] - ends[:-1], counts)
-        return flat[place], ends[first]
+        word_of, words, first = self._words(column)
+        ids, starts, counts = self.word_ids(words)
+        sizes = counts[word_of]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return ids[np.arange(ends[-1]) + np.repeat(starts[word_of] - ends[:-1], sizes)], ends[first]
 
     def count(self, column: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        word_of, table, first = self._words(column)
-        sizes = np.array([len(code) // 4 for code in table], np.int64)
-        ends = np.concatenate([[0], np.cumsum(sizes[word_of])])
-        return np.diff(ends[first])
-
-    def _words(self, column: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-        """For each word its place in the table of distinct words, that table's
-        codes, and the first word of each text."""
+        word_of, words, first = self._words(column)
+        counts = self.word_ids(words)[2]
+        return np.diff(np.concatenate([[0], np.cumsum(counts[word_of])])[first])
+
+    def _words(self, column: pa.Array) -> tuple[np.ndarray, pa.LargeStringArray, np.ndarray]:
+        """For each word its place in the table of distinct words, that table,
+        and the first word of each text."""
         data, offsets = text_bytes(column)
         cuts = word_cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        return words.indices.to_numpy(), self.codes(words.dictionary.to_pylist()), np.searchsorted(cuts, offsets)
+        return words.indices.to_numpy(), words.dictionary, np.searchsorted(cuts, offsets)
 
 
 def pieces(definition: str) -> pa.Array:
