@@ -38,8 +38,8 @@ def encode_blocks(ids: np.ndarray, block: int) -> dict[str, np.ndarray]:
     symbols, shares = frequencies(ids)
     n_blocks = -(-len(ids) // block)
     # the last block is filled up with the most frequent id, which costs least
-    codes = np.full(n_blocks * block, np.argmax(shares) if len(shares) else 0, np.int64)
-    code_of = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 0, np.int64)
+    codes = np.full(n_blocks * block, np.argmax(shares) if len(shares) else 0, np.int32)
+    code_of = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 0, np.int32)
     code_of[symbols] = np.arange(len(symbols))
     codes[:len(ids)] = code_of[ids]
     codes = np.ascontiguousarray(codes.reshape(n_blocks, block).T)
@@ -67,10 +67,10 @@ def decode_blocks(coded: dict[str, np.ndarray], block: int, size: int) -> np.nda
     checksum differs."""
     share = coded["shares"].astype(np.uint64)
     first = np.cumsum(share) - share
-    code_at = np.repeat(np.arange(len(share)), coded["shares"])
+    code_at = np.repeat(np.arange(len(share), dtype=np.int32), coded["shares"])
     state, at = coded["states"].astype(np.uint64), coded["starts"].astype(np.int64)
     words = np.append(coded["words"], [0]).astype(np.uint64)
-    codes = np.empty((block, len(state)), np.int64)
+    codes = np.empty((block, len(state)), np.int32)
     for step in range(block):
         slot = state & np.uint64((1 << TABLE_BITS) - 1)
         codes[step] = code = code_at[slot]

@@ -136,6 +136,7 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     links lead to a smallest node. Steps are written to ``folder``.
     """
     spark, step, before = links.sparkSession, 0, None
+    links = links.toDF("a", "b")
     while True:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))

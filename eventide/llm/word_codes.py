@@ -76,11 +76,13 @@ class WordCoder:
         plain[plain] = (data[first[plain]] == 0x20) & _VISIBLE[data[first[plain] + 1]] & _VISIBLE[data[last[plain]]]
         joined, ends = text_bytes(words.filter(pa.array(plain)))
         edges = ends[np.arange(0, len(ends) + 1000, 1000).clip(max=len(ends) - 1)]
-        texts = [str(memoryview(joined[a:b]), "utf-8") for a, b in zip(edges[:-1], edges[1:])]
-        texts += words.filter(pa.array(~plain)).to_pylist()
         parts = []
-        for at in range(0, len(texts), 5000):
-            codes = self.tokenizer.encode_batch_fast(texts[at:at + 5000], add_special_tokens=False)
+        for a, b in zip(edges[:-1], edges[1:]):
+            code = self.tokenizer.encode_batch_fast([str(memoryview(joined[a:b]), "utf-8")], add_special_tokens=False)[0]
+            parts.append(np.array(code.ids, np.uint32))
+        others = words.filter(pa.array(~plain))
+        for at in range(0, len(others), 1000):
+            codes = self.tokenizer.encode_batch_fast(others[at:at + 1000].to_pylist(), add_special_tokens=False)
             parts += [np.array(code.ids, np.uint32) for code in codes]
         ids = np.concatenate(parts or [np.zeros(0, np.uint32)])
         # the bytes of the pieces so far tell where each word ends
