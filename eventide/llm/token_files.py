@@ -36,7 +36,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     def run(batches):
         coder, part, before = WordCoder.of(definition.value), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             ids, first = coder.encode(batch.column("text"))
             ids = np.insert(ids, first[1:], end_id)
             sizes = np.diff(first) + 1

@@ -9,6 +9,7 @@ are the ids of its words in order.
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,7 @@ class WordCoder:
     """Encodes texts with the tokenizers library, each distinct word once."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
