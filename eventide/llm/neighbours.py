@@ -96,7 +96,7 @@ def _listed(rows: DataFrame, graph, longest: float, width: int, ratio: float, na
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 500, most_lists: int = 20_000,
                        sample: int = 20_000, replicas: int = 4, boundary: float = 1.05, width: int = 64,
-                       ratio: float = 1.25, part_size: int = 2000) -> DataFrame:
+                       ratio: float = 1.6, part_size: int = 2000) -> DataFrame:
     """The ``k`` vectors of the largest inner product with each query.
 
     Both tables have ``vec_id`` long and ``embedding`` (array of numbers).
