@@ -22,6 +22,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BUCKET = "_bucket"
+ONE_BUCKET = 1 << 62  # wider than any range of positions
 
 _AGG = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
@@ -34,7 +35,8 @@ def _c(c) -> Column:
 def choose_bucket_width(df: DataFrame, keys: Sequence[str], position: Column,
                         target_rows: int = 1_000_000, min_width: int = 1) -> int:
     """A bucket width, in units of the integer ``position``, that gives the
-    densest key about ``target_rows`` rows per bucket.
+    densest of the keys with more than ``target_rows`` rows about that many per
+    bucket.  If all keys are smaller, each one is a single bucket.
 
     Runs one aggregation (partial, then one row per key) and returns a
     single number to the driver.
@@ -42,10 +44,10 @@ def choose_bucket_width(df: DataFrame, keys: Sequence[str], position: Column,
     per_key = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         (F.max(position) - F.min(position) + F.lit(1)).alias("span"))
-    row = per_key.agg(F.max(F.col("n") / F.col("span")).alias("density")).first()
+    row = per_key.where(F.col("n") > target_rows).agg(F.max(F.col("n") / F.col("span")).alias("density")).first()
     density = row["density"] if row is not None else None
     if not density:
-        return max(min_width, 1)
+        return ONE_BUCKET
     return max(min_width, int(math.ceil(target_rows / density)))
 
 

@@ -190,7 +190,7 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str,
     return rows.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
 
 
-def keyed_process(spark: SparkSession, events: DataFrame, folders: StreamFolders,
+def keyed_process(spark: SparkSession, events: DataFrame | Sequence[DataFrame], folders: StreamFolders,
                   keys: Sequence[str], fold: Fold, payload_cols: Sequence[str],
                   out_schema: str, delay: str = "10 minutes") -> DataFrame:
     """Run a per-key handler (a :class:`~eventide.streaming.replay.Fold`
@@ -208,9 +208,9 @@ def co_process(spark: SparkSession, first: DataFrame, second: DataFrame, folders
                delay: str = "10 minutes") -> DataFrame:
     """Run one handler over two keyed inputs sharing per-key state and
     timers: the inputs (streams with ``ts, kind, seq``; ``kind`` tells them
-    apart and orders rows at one instant) are merged and processed as one."""
-    merged = first.unionByName(second, allowMissingColumns=True)
-    return keyed_process(spark, merged, folders, keys, fold, payload_cols, out_schema, delay)
+    apart and orders rows at one instant) are processed as one, at the pace of
+    the slower one."""
+    return keyed_process(spark, [first, second], folders, keys, fold, payload_cols, out_schema, delay)
 
 
 def with_processing_time(df: DataFrame, column: str = "processing_ts") -> DataFrame:

@@ -3,7 +3,8 @@
 Each function reads its tables from ``folder`` as streams (new files under
 ``<folder>/<table>/`` are picked up; a single ``<table>.parquet`` is read as
 one file), runs until it has caught up with checkpoints under the shared
-``spark.checkpoint.dir``, marks the input complete when ``finish`` is set,
+``spark.checkpoint.dir``, marks the input complete when ``finish`` is set
+(by default for runs without a ``run_id``; others stay open for more input),
 and returns the rows the job has written.  Running it again with the same
 ``run_id`` resumes from the checkpoint: nothing is lost or written twice.
 
@@ -59,7 +60,7 @@ def _stream(spark, folder, name, schema, max_files):
 
 def running_min_max_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                            max_files: int | None = None, run_id: str | None = None,
-                           finish: bool = True) -> DataFrame:
+                           finish: bool | None = None) -> DataFrame:
     """Per reading, the sensor's running temperature extremes, one row per
     reading whatever the micro-batches."""
     folders = new_job(spark, "running_min_max_stream", run_id)
@@ -74,7 +75,7 @@ def running_min_max_stream(spark: SparkSession, folder: str, delay: str = DEFAUL
 
 def rising_alert_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                         max_files: int | None = None, run_id: str | None = None,
-                        finish: bool = True) -> DataFrame:
+                        finish: bool | None = None) -> DataFrame:
     """The rising-temperature alert with per-sensor state and event-time deadlines."""
     folders = new_job(spark, "rising_alert_stream", run_id)
     rows = (_stream(spark, folder, "sensor_readings", SENSOR_SCHEMA, max_files)
@@ -87,7 +88,7 @@ def rising_alert_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_D
 
 def failed_login_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                         max_files: int | None = None, run_id: str | None = None,
-                        finish: bool = True) -> DataFrame:
+                        finish: bool | None = None) -> DataFrame:
     """Three adjacent failed logins within 5 s, keeping only the last two
     events per user as state."""
     folders = new_job(spark, "failed_login_stream", run_id)
@@ -101,7 +102,7 @@ def failed_login_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_D
 
 def gated_readings_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                           max_files: int | None = None, run_id: str | None = None,
-                          finish: bool = True) -> DataFrame:
+                          finish: bool | None = None) -> DataFrame:
     """Readings passed while their sensor's gate is open; controls open it
     and schedule a close as an event-time timer."""
     folders = new_job(spark, "gated_readings_stream", run_id)
@@ -114,15 +115,14 @@ def gated_readings_stream(spark: SparkSession, folder: str, delay: str = DEFAULT
                         F.lit(replay.Gate.OPEN).alias("kind"),
                         F.lit(None).cast("bigint").alias("seq"),
                         F.lit(None).cast("double").alias("temperature")))
-    events = readings.unionByName(controls)
     return jobs.keyed_replay(
-        spark, events, folders, ["sensor_id"], replay.Gate(), ["temperature", "duration_ms"],
+        spark, [readings, controls], folders, ["sensor_id"], replay.Gate(), ["temperature", "duration_ms"],
         "seq long, sensor_id string, ts timestamp, temperature double", delay, finish)
 
 
 def fire_alert_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                       shards: int = FIRE_SHARDS, max_files: int | None = None,
-                      run_id: str | None = None, finish: bool = True) -> DataFrame:
+                      run_id: str | None = None, finish: bool | None = None) -> DataFrame:
     """Readings above 100 while the site's latest smoke level is HIGH.
 
     The smoke level is shared by every sensor, so readings are spread over
@@ -143,16 +143,15 @@ def fire_alert_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DEL
                      F.lit(replay.LatestLevel.CONTROL).alias("kind"),
                      F.explode(F.sequence(F.lit(0).cast("bigint"),
                                           F.lit(shards - 1).cast("bigint"))).alias("shard")))
-    events = hot.unionByName(smoke)
     return jobs.keyed_replay(
-        spark, events, folders, ["shard"], replay.LatestLevel("LOW", "HIGH"),
+        spark, [hot, smoke], folders, ["shard"], replay.LatestLevel("LOW", "HIGH"),
         ["sensor_id", "temperature", "level"],
         "seq long, sensor_id string, ts timestamp, temperature double", delay, finish)
 
 
 def unpaid_orders_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                          max_files: int | None = None, run_id: str | None = None,
-                         finish: bool = True) -> DataFrame:
+                         finish: bool | None = None) -> DataFrame:
     """Order timeouts: each distinct create emitted once its 5 s pass
     without a payment, never retracted."""
     folders = new_job(spark, "unpaid_orders_stream", run_id)
@@ -262,7 +261,7 @@ def _closing_stream(spark, folders, stage, size: str):
 
 def _finish(spark, folders, query_df, writer, finish):
     run_until_caught_up(query_df, folders, foreach_batch=writer)
-    if finish:
+    if folders.finishes(finish):
         finish_input(spark, folders, "window_start",
                      lambda: run_until_caught_up(query_df, folders, foreach_batch=writer))
 
@@ -274,7 +273,7 @@ def _append_batches(path):
 
 
 def page_views_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                      run_id: str | None = None, finish: bool = True) -> DataFrame:
+                      run_id: str | None = None, finish: bool | None = None) -> DataFrame:
     """Hourly views, views behind the ascending watermark dropped; each
     hour is emitted once, when it closes."""
     folders = new_job(spark, "page_views_stream", run_id)
@@ -289,7 +288,7 @@ def page_views_stream(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def unique_visitors_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                           run_id: str | None = None, finish: bool = True) -> DataFrame:
+                           run_id: str | None = None, finish: bool | None = None) -> DataFrame:
     """Distinct viewing users per hour, counted when the hour closes."""
     folders = new_job(spark, "unique_visitors_stream", run_id)
     stage = _view_stage(spark, folder, folders, "tumbling", max_files)
@@ -308,7 +307,7 @@ def unique_visitors_stream(spark: SparkSession, folder: str, max_files: int | No
 
 
 def hot_items_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                     run_id: str | None = None, finish: bool = True) -> DataFrame:
+                     run_id: str | None = None, finish: bool | None = None) -> DataFrame:
     """Top three items per sliding hour, counted from views not behind the
     ascending watermark for that window; each window is ranked once, when
     it closes."""
@@ -328,7 +327,7 @@ def hot_items_stream(spark: SparkSession, folder: str, max_files: int | None = N
 
 def tumbling_key_count_stream(spark: SparkSession, folder: str, disorder: str = "5 seconds",
                               max_files: int | None = None, run_id: str | None = None,
-                              finish: bool = True) -> DataFrame:
+                              finish: bool | None = None) -> DataFrame:
     """Per-key counts in 5 s windows over the timed lines read as a stream,
     tolerating ``disorder``; each window is emitted once, when it closes.
 
@@ -365,7 +364,7 @@ def tumbling_key_count_stream(spark: SparkSession, folder: str, disorder: str =
 
 
 def allowed_lateness_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                            run_id: str | None = None, finish: bool = True) -> DataFrame:
+                            run_id: str | None = None, finish: bool | None = None) -> DataFrame:
     """Five-second counts per key kept open eight more seconds, with an
     updated count for every absorbed late row.
 
@@ -401,7 +400,7 @@ def allowed_lateness_stream(spark: SparkSession, folder: str, max_files: int | N
                .where(F.col(END_FLAG) | (F.col("status") == 1))
                .groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("rows")))
     run_until_caught_up(on_time, closes, foreach_batch=_append_batches(closes.output))
-    if finish:
+    if folders.finishes(finish):
         finish_input(spark, closes, "window_start",
                      lambda: run_until_caught_up(on_time, closes,
                                                  foreach_batch=_append_batches(closes.output)))

@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -24,7 +25,7 @@ from eventide.operators import scan
 from eventide.session import make_dirs, path_exists
 from eventide.streaming.replay import Fold, OrderedReplay
 from eventide.streaming.runner import (
-    END_FLAG, StreamFolders, finish_input, read_output, run_until_caught_up, with_end_of_input,
+    END_FLAG, StreamFolders, finish_input, read_output, refuse_if_finished, run_until_caught_up, with_end_of_input,
 )
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,24 +37,28 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def keyed_replay(spark: SparkSession, events: DataFrame, folders: StreamFolders,
+def keyed_replay(spark: SparkSession, events: DataFrame | Sequence[DataFrame], folders: StreamFolders,
                  key_cols: Sequence[str], fold: Fold, payload_cols: Sequence[str],
-                 out_schema: str, delay: str, finish: bool = True,
-                 timeout_s: int = 900) -> DataFrame:
+                 out_schema: str, delay: str, finish: bool | None = None) -> DataFrame:
     """Run ``fold`` per key over ``events`` (a stream with ``ts, kind, seq``
-    and the payload columns), releasing rows in order once the watermark,
-    ``delay`` behind the latest time seen, has passed them.  With
-    ``finish`` the input is then marked complete so pending rows and timers
-    are released.  Returns everything the job has emitted."""
+    and the payload columns, or several such streams), releasing rows in order
+    once the watermark, ``delay`` behind the latest time seen, has passed them.
+    Each stream has a watermark of its own and the slowest one counts, so a
+    stream that runs ahead doesn't make another one late.  With ``finish`` the
+    input is then marked complete so pending rows and timers are released; by
+    default, only jobs without a run id do this.  Returns everything the job
+    has emitted."""
     use_rocksdb_state(spark)
-    src = with_end_of_input(spark, events, folders, "ts").withWatermark("ts", delay)
+    refuse_if_finished(spark, folders)
+    inputs = [events] if isinstance(events, DataFrame) else events
+    inputs = [with_end_of_input(spark, one, folders, "ts").withWatermark("ts", delay) for one in inputs]
+    src = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inputs)
     out = (src.groupBy(*key_cols)
            .transformWithStateInPandas(OrderedReplay(fold, "ts", "kind", "seq", payload_cols),
                                        out_schema, "append", "EventTime"))
-    run_until_caught_up(out, folders, timeout_s=timeout_s)
-    if finish:
-        finish_input(spark, folders, "ts",
-                     lambda: run_until_caught_up(out, folders, timeout_s=timeout_s))
+    run_until_caught_up(out, folders)
+    if folders.finishes(finish):
+        finish_input(spark, folders, "ts", lambda: run_until_caught_up(out, folders))
     return read_output(spark, folders, out_schema)
 
 

@@ -30,8 +30,10 @@ END_FLAG = "_end_of_input"
 
 @dataclass
 class StreamFolders:
-    """Where one job keeps its checkpoint, control rows and output."""
+    """Where one job keeps its checkpoint, control rows and output. A job that
+    was given a run id ``stays_open`` for more input, unless told to finish."""
     root: str
+    stays_open: bool = False
 
     @property
     def checkpoint(self) -> str:
@@ -46,11 +48,22 @@ class StreamFolders:
         return os.path.join(self.root, "output")
 
     def stage(self, name: str) -> "StreamFolders":
-        return StreamFolders(os.path.join(self.root, name))
+        return StreamFolders(os.path.join(self.root, name), self.stays_open)
+
+    def finishes(self, finish: bool | None) -> bool:
+        """Whether this run marks the input complete."""
+        return not self.stays_open if finish is None else finish
 
 
 def new_job(spark: SparkSession, name: str, run_id: str | None = None) -> StreamFolders:
-    return StreamFolders(job_folder(spark, name, run_id))
+    return StreamFolders(job_folder(spark, name, run_id), run_id is not None)
+
+
+def refuse_if_finished(spark: SparkSession, folders: StreamFolders) -> None:
+    """A finished job has closed all windows and timers, so later input would be
+    dropped without a word; raise an error instead."""
+    if path_exists(spark, os.path.join(folders.root, "finished")):
+        raise RuntimeError(f"the input of this job was marked complete, so it takes no more: {folders.root}")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -72,8 +85,8 @@ def with_end_of_input(spark: SparkSession, stream: DataFrame, folders: StreamFol
     """Union the job's control folder into ``stream`` and add ``_end_of_input``.
 
     Control rows carry only the time column; every other column is null.
-    Put ``withWatermark`` after this union so the end-of-input row moves
-    the one watermark of the job.
+    Put ``withWatermark`` after this union so the end-of-input row moves the
+    watermark. A job with several inputs does this for each of them.
     """
     make_dirs(spark, folders.control)
     control_schema = T.StructType([T.StructField(ts, T.TimestampType())])
@@ -99,10 +112,11 @@ def finish_input(spark: SparkSession, folders: StreamFolders, ts: str, rerun) ->
     """
     drain(spark, folders, ts)
     rerun()
+    make_dirs(spark, os.path.join(folders.root, "finished"))
 
 
 def run_until_caught_up(query_df: DataFrame, folders: StreamFolders, output_mode: str = "append",
-                        timeout_s: int = 600, foreach_batch=None, name: str | None = None,
+                        foreach_batch=None, name: str | None = None,
                         state_partitions: int | None = None):
     """Process everything available now, then stop.  Output goes to
     ``folders.output`` as parquet (or to ``foreach_batch``).
@@ -116,12 +130,12 @@ def run_until_caught_up(query_df: DataFrame, folders: StreamFolders, output_mode
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        return _run(query_df, folders, output_mode, timeout_s, foreach_batch, name)
+        return _run(query_df, folders, output_mode, foreach_batch, name)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _run(query_df, folders, output_mode, timeout_s, foreach_batch, name):
+def _run(query_df, folders, output_mode, foreach_batch, name):
     writer = (query_df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", folders.checkpoint)
               .trigger(availableNow=True))
@@ -133,9 +147,7 @@ def _run(query_df, folders, output_mode, timeout_s, foreach_batch, name):
         writer = writer.format("parquet").option("path", folders.output)
     query = writer.start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"stream did not catch up within {timeout_s} s")
+        query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
     finally:

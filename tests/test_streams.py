@@ -1,6 +1,7 @@
 """Stream jobs give the batch answer whatever the micro-batches, and
 resume from their checkpoint after a stop."""
 
+import datetime
 import os
 import shutil
 
@@ -74,5 +75,26 @@ def test_views_resume_after_stop(spark, sf001, scratch_dir):
     for p in parts[2:]:
         shutil.copytree(os.path.join(scratch_dir, "behavior_log", p),
                         os.path.join(staged, "behavior_log", p))
-    out = streams.page_views_stream(spark, staged, run_id="resume")
+    out = streams.page_views_stream(spark, staged, run_id="resume", finish=True)
     assert_matches_sql(out, sf001, streams.PAGE_VIEWS_STREAM_SQL)
+
+
+def test_inputs_at_different_pace_and_restart(spark, scratch_dir):
+    """Controls arrive in one file and readings in four, the last two after a
+    stop. All rows here are made up for the test."""
+    def stage(name, part, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(scratch_dir, name, f"part_{part}"))
+
+    start = datetime.datetime(2026, 3, 2)
+    at = lambda minutes: start + datetime.timedelta(minutes=minutes)
+    stage("gate_controls", 0, [("s1", 1_800_000, at(60 * h)) for h in range(4)], streams.GATE_SCHEMA)
+    readings = [[(60 * h + m, "s1", at(60 * h + m), 20.0) for m in range(1, 60)] for h in range(4)]
+    for hour in (0, 1):
+        stage("sensor_readings", hour, readings[hour], "seq bigint, sensor_id string, ts timestamp, temperature double")
+    streams.gated_readings_stream(spark, scratch_dir, max_files=1, run_id=scratch_dir[-8:])
+    for hour in (2, 3):
+        stage("sensor_readings", hour, readings[hour], "seq bigint, sensor_id string, ts timestamp, temperature double")
+    out = streams.gated_readings_stream(spark, scratch_dir, max_files=1, run_id=scratch_dir[-8:], finish=True)
+    assert sorted(r.seq for r in out.collect()) == [60 * h + m for h in range(4) for m in range(1, 30)]
+    with pytest.raises(RuntimeError):
+        streams.gated_readings_stream(spark, scratch_dir, run_id=scratch_dir[-8:])
