@@ -15,6 +15,7 @@ from eventide.functions.rendering import utc_date, utc_text
 from eventide.operators import alerts, joins, routing, running, windows
 from eventide.sinks.files import write_routes, write_table
 from eventide.sources.tables import read_table
+from eventide.session import job_folder
 
 KEY = ["sensor_id"]
 COLD_BELOW = 30.0
@@ -84,6 +85,13 @@ SELECT sensor_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, count(*) AS
 FROM sensor_readings GROUP BY ALL
 """
 
+SENSOR_HOURLY_ROLLUP_SQL = """
+SELECT sensor_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS readings,
+       count(temperature) AS temperatures, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, sum(CAST(temperature AS DECIMAL(28, 2))) AS temperature_sum
+FROM sensor_readings GROUP BY ALL
+"""
+
 SENSOR_SESSIONS_SQL = """
 WITH gaps AS (
   SELECT *, lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS prev_ts
@@ -304,6 +312,19 @@ def sensor_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
         F.max("ts").alias("last_ts"))
 
 
+def sensor_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC hour: readings, temperatures, their extremes and exact
+    sum. The rollup is written to a table under the session's checkpoint folder,
+    so dashboards read it and not the readings."""
+    rollup = _readings(spark, folder).groupBy("sensor_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temperatures"),
+        F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"),
+        F.sum(F.col("temperature").cast("decimal(28,2)")).alias("temperature_sum"))
+    path = job_folder(spark, "sensor_hourly_rollup")
+    rollup.write.parquet(path)
+    return spark.read.schema(rollup.schema).parquet(path)
+
+
 def sensor_sessions(spark: SparkSession, folder: str, target_rows: int = 1_000_000) -> DataFrame:
     """Per-sensor reporting sessions split by more than 10 s of silence."""
     return windows.gap_sessions(

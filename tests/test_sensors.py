@@ -12,6 +12,7 @@ ORACLE_CASES = [
     (sn.window_max, sn.WINDOW_MAX_SQL),
     (sn.window_max_report, sn.WINDOW_MAX_REPORT_SQL),
     (sn.sensor_daily_extremes, sn.SENSOR_DAILY_EXTREMES_SQL),
+    (sn.sensor_hourly_rollup, sn.SENSOR_HOURLY_ROLLUP_SQL),
     (sn.sensor_sessions, sn.SENSOR_SESSIONS_SQL),
     (sn.count_window_tumbling, sn.COUNT_WINDOW_TUMBLING_SQL),
     (sn.count_window_sliding, sn.COUNT_WINDOW_SLIDING_SQL),
