@@ -175,8 +175,11 @@ def good_documents(documents: DataFrame) -> DataFrame:
     """The rows whose text passes, with their columns as they are. Null and
     empty texts don't pass."""
     folder = job_folder(documents.sparkSession, "quality")
+    # written first, as the rules use each measure many times
     measured = measure(documents)
-    return judge(measured, fit(measured, folder)).where("kept").select("row.*")
+    measured.write.parquet(f"{folder}/measures")
+    measured = documents.sparkSession.read.schema(measured.schema).parquet(f"{folder}/measures")
+    return judge(measured, fit(measured, f"{folder}/votes")).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
