@@ -192,11 +192,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rou
             centres = bands.groupBy("band").agg(F.min("node").alias("a"))
             pairs = bands.join(centres, "band").where("node != a").select("a", F.col("node").alias("b"))
         else:
+            # a bucket that is one group by now has nothing left to find, and is left out from here on
             now = bands.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
             centres = now.groupBy("band").agg(
-                F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("centre"),
+                F.min_by(F.struct("node", "group"), F.xxhash64("node", "band", F.lit(turn))).alias("centre"),
                 F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-            pairs = now.join(centres, "band").where(F.col("group") != F.col("centre.group")).select(
+            now = stored(now.join(centres.select("band", "centre"), "band"), f"bands_{turn}")
+            bands = now.select("band", "node")
+            pairs = now.where(F.col("group") != F.col("centre.group")).select(
                 F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
         pairs = pairs.distinct()
         if tried is not None:
