@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventide.llm.bpe import swap_column
 from eventide.llm.sampling import bounded_sample
 from eventide.llm.text_batches import LETTERS, runs, slices, span_hashes, text_bytes
+from eventide.session import job_folder
 
 BUCKET_BITS = 20
 BEGINNING = 5  # bytes of a word's beginning, which related words share
@@ -42,37 +43,23 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - sums[:, None], -60, 60)))
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, grades: tuple[int, ...] = (1, 4, 7), steps: int = 400,
-        rate: float = 0.05, least: int = 3) -> SeverityModel:
-    """Fit to the word features (see ``word_features``) of flagged texts.
+def fit(toxic: np.ndarray, marked: np.ndarray, rows: np.ndarray, buckets: np.ndarray,
+        grades: tuple[int, ...] = (1, 4, 7), steps: int = 400, rate: float = 0.05) -> SeverityModel:
+    """Fit to flagged texts, given how many marked words each holds, and the
+    marked buckets in them (``buckets``, each in text ``rows``).
 
-    Only buckets that mark toxic texts get a weight: those in ``least`` toxic
-    texts or more whose odds there are beyond chance. The flags say toxic or
-    not; a toxic text's grade follows from how many of its words are marked,
-    at least ``grades[k]`` for grade k + 1.
+    The flags say toxic or not; a toxic text's grade follows from how many of
+    its words are marked, at least ``grades[k]`` for grade k + 1.
     """
-    size = 1 << BUCKET_BITS
-    seen = [np.unique(f) for f in features]
-    counts = [np.bincount(np.concatenate([s for s, y in zip(seen, toxic) if y == is_toxic] or [np.zeros(0, int)]),
-                          minlength=size) for is_toxic in (0, 1)]
-    n = [int((toxic == 0).sum()), int((toxic == 1).sum())]
-    thresholds = np.arange(len(grades)) + 6.0
-    if not all(n):
-        return SeverityModel(np.zeros(size, np.float32), thresholds)
-    odds = np.log((counts[1] + 0.5) / (n[1] + 1)) - np.log((counts[0] + 0.5) / (n[0] + 1))
-    spread = np.sqrt(1 / (counts[1] + 0.5) + 1 / (counts[0] + 0.5))
-    marks = (counts[1] >= least) & (odds > 3 * spread) & (odds > 2)
-    marked = np.array([marks[f].any(1).sum() for f in features])
+    if len(np.unique(toxic)) < 2:
+        return SeverityModel(np.zeros(1 << BUCKET_BITS, np.float32), np.arange(len(grades)) + 6.0)
     grade = np.where(toxic == 1, np.maximum(1, np.searchsorted(grades, marked, side="right")), 0)
-    # only marked buckets are left, so each step is over few numbers
-    used = np.flatnonzero(marks)
-    rows = np.concatenate([np.full(marks[f].sum(), i) for i, f in enumerate(features)]).astype(np.int64)
-    places = np.searchsorted(used, np.concatenate([f[marks[f]] for f in features]))
+    used, places = np.unique(buckets, return_inverse=True)
     weights, edge = np.full(len(used), 0.5), np.array([2.0, *np.zeros(len(grades) - 1)])
     moments = [np.zeros(len(used)), np.zeros(len(used)), np.zeros(len(edge)), np.zeros(len(edge))]
     for step in range(1, steps + 1):
         limits = np.cumsum([edge[0], *np.exp(edge[1:])])  # later thresholds are above earlier ones
-        sums = np.bincount(rows, weights[places], len(features))
+        sums = np.bincount(rows, weights[places], len(toxic))
         above = SeverityModel(weights, limits).above(sums)
         # chance of each text's own grade, and its slopes at the limits on both sides
         full = np.concatenate([np.ones((len(sums), 1)), above, np.zeros((len(sums), 1))], 1)
@@ -90,33 +77,58 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, grades: tuple[int, ...] =
             m += 0.1 * (slope_ - m)
             v += 0.01 * (slope_**2 - v)
             value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    table = np.zeros(size, np.float32)
+    table = np.zeros(1 << BUCKET_BITS, np.float32)
     table[used] = np.maximum(weights, 0)
     return SeverityModel(table, np.cumsum([edge[0], *np.exp(edge[1:])]))
 
 
+def marking_buckets(texts: DataFrame, least: int = 3) -> DataFrame:
+    """Each ``bucket`` that marks toxic texts: it is in ``least`` of them or more,
+    and its odds there are beyond chance. ``texts`` have ``toxic`` and ``features``."""
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    seen = texts.select("toxic", F.explode(F.array_distinct("features")).alias("bucket"))
+    counts = seen.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    odds = F.log(toxic / (sizes.get(1, 0) + 1)) - F.log(clean / (sizes.get(0, 0) + 1))
+    return counts.where((F.col("toxic") >= least) & (odds > 2) & (odds > 3 * F.sqrt(1 / toxic + 1 / clean))).select("bucket")
+
+
 def train(documents: DataFrame, labels: DataFrame, sample: int = 20_000, longest: int = 20_000) -> SeverityModel:
     """Fit to at most ``sample`` documents of at most ``longest`` bytes that have
     a ``toxic`` flag in ``labels`` (both by ``doc_id``; null flags don't count).
-    Only hashed words go to the driver."""
+    Only marked words go to the driver, as hashes."""
+    spark = documents.sparkSession
     flags = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     flagged = documents.where(F.octet_length("text") <= longest).select("doc_id", F.lower("text").alias("text"))
 
-    def run(batches):
+    def hashed(batches):
         for batch in slices(batches, "text"):
             features, first = word_features(batch.column("text"))
-            at = pa.array(2 * first, pa.int32())
-            column = pa.ListArray.from_arrays(at, pa.array(features.ravel()))
+            column = pa.ListArray.from_arrays(pa.array(2 * first, pa.int32()), pa.array(features.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), column], ["toxic", "features"])
 
     flagged = flagged.join(bounded_sample(flags, "doc_id", sample), "doc_id").select("toxic", "text")
-    rows = flagged.mapInArrow(run, "toxic int, features array<int>").toArrow()
-    at, flat = np.zeros(1, np.int64), np.zeros(0, np.int32)
-    if rows.num_rows:
-        column = rows["features"].combine_chunks()
-        at = np.concatenate([at, np.cumsum(column.value_lengths().to_numpy())])
-        flat = column.flatten().to_numpy()
-    return fit([flat[a:b].reshape(-1, 2) for a, b in zip(at[:-1], at[1:])], rows["toxic"].to_numpy())
+    folder = job_folder(spark, "toxicity")
+    flagged.mapInArrow(hashed, "toxic int, features array<int>").write.parquet(folder)
+    texts = spark.read.schema("toxic int, features array<int>").parquet(folder)
+    marks = np.array([row.bucket for row in marking_buckets(texts).collect()], np.int64)
+
+    def marked(batches):
+        is_mark = np.zeros(1 << BUCKET_BITS, bool)
+        is_mark[marks] = True
+        for batch in batches:
+            column = batch.column("features")
+            words = column.flatten().to_numpy().reshape(-1, 2)
+            text = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy() // 2)
+            hits = is_mark[words]
+            ends = np.cumsum(np.bincount(text, hits.sum(1), len(column)))
+            found = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(words[hits]))
+            number = np.bincount(text, hits.any(1), len(column)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(number), found], ["toxic", "words", "buckets"])
+
+    rows = texts.mapInArrow(marked, "toxic int, words int, buckets array<int>").toPandas()
+    return fit(rows.toxic.to_numpy(), rows.words.to_numpy(), np.repeat(np.arange(len(rows)), rows.buckets.map(len)),
+               np.concatenate([np.zeros(0, np.int64), *rows.buckets]).astype(np.int64))
 
 
 def grade(texts: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
