@@ -111,6 +111,23 @@ def test_toxic_words_raise_the_severity(spark):
     assert unfitted.where("kept").count() == 402
 
 
+def test_long_texts_are_graded_by_their_worst_stretch(spark):
+    rng = np.random.default_rng(8)
+    plain, bad = [f"word{c}" for c in "abcdefghijklmnop"], ["zorkish", "vilepest", "grumbolt"]  # invented insults
+
+    def text(size, every):  # an insult after every so many words
+        words = rng.choice(plain, size)
+        words[every // 2::every] = rng.choice(bad, len(words[every // 2::every]))
+        return " ".join(words)
+
+    rows = [(i, text(300, 50) if i % 4 == 0 else text(4000, 500) if i % 40 == 1 else text(300, 1000)) for i in range(400)]
+    labels = table(spark, [(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.train(table(spark, rows, "doc_id long, text string"), labels)
+    new = [(0, text(20_000, 500)), (1, text(300, 50)), (2, f"{text(10_000, 20_000)} {text(300, 50)} {text(10_000, 20_000)}")]
+    graded = toxicity.grade(table(spark, new, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.kept for r in graded] == [True, False, False]
+
+
 def quality_measures(text):
     words = WORD.findall(text or "")
     seen, repeated = {}, set()
