@@ -9,6 +9,8 @@ joins to the smallest neighbour.
 A bucket of texts that share a band is never expanded into pairs. Its members
 are compared with one of them, the centre; if they still fall into several
 groups, another round picks another centre, until a round finds no new link.
+The members of buckets that are open even then, such as texts from one template,
+are joined on their rarest shingles, which finds every pair that is left.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.sampling import bounded_sample
 from eventide.llm.text_batches import LOWER, SPACES, mixed, runs, slices, span_hashes, text_bytes
 from eventide.session import job_folder
 
@@ -128,6 +131,70 @@ def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInPandas(run, "a long, b long")
 
 
+def _rarest(sets: DataFrame, percent: int, sample: int = 20_000) -> DataFrame:
+    """The rarest shingles of each set, by ``rank`` from 0: as many as it takes
+    for sets that reach the similarity to share one. ``sets`` have ``node``,
+    ``group`` and ``shingles``.
+
+    Any order that is the same for all sets finds all pairs; how often shingles
+    occur in a sample, counted by hash, only makes the shared ones few.
+    """
+    bits = 20
+    place = lambda shingles: (shingles >> np.uint64(64 - bits)).astype(np.int64)
+
+    def tally(batches):
+        count = np.zeros(1 << bits, np.int64)
+        for batch in slices(batches, "shingles"):
+            count += np.bincount(place(np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)), minlength=1 << bits)
+        often = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(count[often])], ["place", "n"])
+
+    counted = bounded_sample(sets, "node", sample).select("shingles").mapInArrow(tally, "place long, n long")
+    counted = counted.groupBy("place").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    often = np.zeros(1 << bits, np.int32)
+    often[counted.place.to_numpy(np.int64)] = counted.n
+    known = sets.sparkSession.sparkContext.broadcast(often)
+
+    def run(batches):
+        for batch in slices(batches, "shingles", 2 << 20):
+            found = [np.frombuffer(x, np.uint64) for x in batch.column("shingles").to_pylist()]
+            sizes = np.array([len(x) for x in found])
+            taken = sizes - -(-percent * sizes // 100) + 1
+            first = [x[np.argsort(known.value[place(x)], kind="stable")[:n]] for x, n in zip(found, taken)]
+            of = np.repeat(np.arange(len(found)), taken)
+            rank = np.arange(len(of)) - np.repeat(np.cumsum(taken) - taken, taken)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(first).view(np.int64)), batch.column("node").take(pa.array(of)),
+                 batch.column("group").take(pa.array(of)), pa.array(sizes[of]), pa.array(rank)],
+                ["shingle", "node", "group", "size", "rank"])
+
+    return sets.mapInArrow(run, "shingle long, node long, group long, size long, rank long")
+
+
+def _sharing_rare(rarest: DataFrame, percent: int, part_size: int = 2000) -> DataFrame:
+    """Pairs of different groups that share one of their rarest shingles, where
+    what follows it in both sets is enough to reach the similarity.
+
+    Texts meet the other groups of a shingle before their members, so the texts
+    of one large group never meet each other. A shingle of many texts is cut
+    into parts.
+    """
+    facts = rarest.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                          F.ceil(F.count("*") / part_size).cast("int").alias("parts"))
+    rows = rarest.join(facts.where("low != high").select("shingle", "parts"), "shingle")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    # the smaller set of a pair shares a shingle that is among its very first
+    small = rows.where((100 + percent) * (F.col("size") - F.col("rank")) >= 2 * percent * F.col("size")).select(
+        "shingle", F.pmod(F.hash("node"), "parts").alias("part"), F.col("node").alias("a"), F.col("group").alias("group_a"),
+        F.col("size").alias("size_a"), F.col("rank").alias("rank_a"))
+    others = rows.select("shingle", "group", "parts").distinct().select("shingle", "group", every)
+    met = small.join(others, ["shingle", "part"]).where("group != group_a")
+    pairs = met.join(rows.select("shingle", "group", "node", "size", "rank", every), ["shingle", "group", "part"])
+    rest = F.least(F.col("size_a") - F.col("rank_a"), F.col("size") - F.col("rank"))
+    return pairs.where((F.col("size_a") <= F.col("size")) & ((100 + percent) * rest >= percent * (F.col("size_a") + F.col("size")))).select(
+        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
 def connected(links: DataFrame, folder: str) -> DataFrame:
     """The smallest ``group`` that each linked ``node`` reaches over links (a, b).
 
@@ -185,6 +252,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rou
     a = nodes.toDF("a", "size_a", "registers_a")
     b = nodes.toDF("b", "size_b", "registers_b")
 
+    def linked(pairs: DataFrame, turn: int | str) -> DataFrame:
+        sized = pairs.join(a, "a").join(b, "b").where(
+            100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        hopeful = stored(_hopeful(sized, percent / 100), f"hopeful_{turn}")
+        wanted = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stored(_sets(documents.join(wanted, "doc_id", "left_semi"), words).distinct(), f"sets_{turn}")
+        full = hopeful.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+        return stored(_confirmed(full, percent), f"links_{turn}")
+
     groups = tried = None
     for turn in range(rounds):
         # the first centre is the smallest node, later ones are drawn by a hash
@@ -206,17 +282,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rou
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"pairs_{turn}")
         tried = pairs if tried is None else tried.union(pairs)
-        sized = pairs.join(a, "a").join(b, "b").where(
-            100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        hopeful = stored(_hopeful(sized, percent / 100), f"hopeful_{turn}")
-        wanted = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(_sets(documents.join(wanted, "doc_id", "left_semi"), words).distinct(), f"sets_{turn}")
-        full = hopeful.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
-        new = stored(_confirmed(full, percent), f"links_{turn}")
+        new = linked(pairs, turn)
         if new.isEmpty():
             break
         groups = connected(new if groups is None else groups.union(new), f"{folder}/groups_{turn}")
 
+    last = bands.withColumn("group", F.col("node")) if groups is None else bands.join(groups, "node", "left").withColumn(
+        "group", F.coalesce("group", "node"))
+    # the only pair of a bucket of two has been compared
+    still = last.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+    waiting = stored(last.join(still.where("low != high and n > 2").select("band"), "band").select("node", "group").distinct(), "waiting")
+    if not waiting.isEmpty():
+        sets = _sets(documents.join(waiting.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), words)
+        sets = sets.where(F.length("shingles") > 0).distinct().join(waiting, F.col("doc_id") == F.col("node"))
+        rarest = stored(_rarest(stored(sets.select("node", "group", "shingles"), "waiting_sets"), percent), "rarest")
+        new = linked(_sharing_rare(rarest, percent).join(tried, ["a", "b"], "left_anti"), "rare")
+        if not new.isEmpty():
+            groups = connected(new if groups is None else groups.union(new), f"{folder}/groups_rare")
+
     same = same.select("set_a", "set_b", "node")
     if groups is not None:
         same = same.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("group", "node").alias("node"))

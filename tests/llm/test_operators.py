@@ -185,6 +185,24 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    rng = np.random.default_rng(9)
+
+    def changed(words, run):  # other words in one place
+        at = rng.integers(0, len(words) - run)
+        return [*words[:at], *(f"new{n}" for n in rng.integers(0, 10**9, run)), *words[at + run:]]
+
+    template = [f"w{n}" for n in range(200)]
+    values = [changed(template, 12) for _ in range(1500)]  # about 0.74 alike
+    values += [changed(words, 18) for words in values[:800]]  # each at least 0.8 like its original
+    sets = [{tuple(v[i:i + 4]) for i in range(197)} for v in values]
+    documents = table(spark, [(i, " ".join(v)) for i, v in enumerate(values)], "doc_id long, text string")
+    group = near_duplicates.near_duplicates(documents, words=4).toPandas().set_index("doc_id").component_id
+    pairs = [(i, 1500 + i) for i in range(800)]
+    assert all(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for a, b in pairs)
+    assert [p for p in pairs if group[p[0]] != group[p[1]]] == []
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(["w"] * int(n)), s) for i, (n, s) in enumerate(zip(rng.integers(0, 40, 3000), rng.choice(["a", "b", "c", None], 3000, p=[.6, .2, .15, .05])))]
