@@ -6,6 +6,10 @@ finds its nearest centroids in a graph that each task holds in memory, and drops
 lists that are much farther than the nearest. Lists are cut into parts of bounded
 size, so a list that holds a third of all vectors is many small tasks.
 
+How many lists a query has to search grows with the table. So the true neighbours
+of some queries are found by comparing these with all vectors, and the search is
+made wide enough to reach nearly all of them.
+
 The largest inner product is the smallest distance once every vector has one
 more component that makes all of them equally long.
 """
@@ -55,6 +59,10 @@ class CentroidGraph:
         links from the best ones so far, until these don't change."""
         count = len(self.centroids)
         width = min(width, count)
+        if 16 * width * self.links.shape[1] > count:  # all distances at once cost less than following links
+            far = squared(points, self.centroids)
+            order = np.argsort(far, axis=1, kind="stable")[:, :width]
+            return order, np.sqrt(np.take_along_axis(far, order, 1))
         entries = np.unique(np.linspace(0, count - 1, max(width, int(count**0.5)) + 1).astype(int))
         best = entries[np.argsort(squared(points, self.centroids[entries]), axis=1, kind="stable")[:, :width]]
         while True:
@@ -94,9 +102,21 @@ def _listed(rows: DataFrame, graph, longest: float, width: int, ratio: float, na
     return rows.mapInPandas(run, f"{name} long, vector array<double>, list int")
 
 
+def _reach(graph: CentroidGraph, points: np.ndarray, query: np.ndarray, vector: np.ndarray, lists: np.ndarray,
+           share: float = 0.97) -> tuple[int, float]:
+    """How many lists, and how much farther ones than the nearest, reach ``share``
+    of the true neighbours: ``vector`` is one of ``points[query]`` and in ``lists``."""
+    far = np.sqrt(squared(points, graph.centroids))
+    order = far.argsort(axis=1, kind="stable").argsort(axis=1)
+    needed = pd.DataFrame({"query": query, "vector": vector, "place": order[query, lists] + 1,
+                           "ratio": far[query, lists] / np.maximum(far.min(1)[query], 1e-12)})
+    needed = needed.groupby(["query", "vector"]).min()
+    return int(needed.place.quantile(share, "higher")), float(needed.ratio.quantile(share, "higher"))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 500, most_lists: int = 20_000,
                        sample: int = 20_000, replicas: int = 4, boundary: float = 1.05, width: int = 64,
-                       ratio: float = 1.6, part_size: int = 2000) -> DataFrame:
+                       ratio: float = 1.6, part_size: int = 2000, probes: int = 100) -> DataFrame:
     """The ``k`` vectors of the largest inner product with each query.
 
     Both tables have ``vec_id`` long and ``embedding`` (array of numbers).
@@ -107,7 +127,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
 
     A vector is in up to ``replicas`` lists, those at most ``boundary`` times as
     far as its nearest; a query searches up to ``width`` lists, at most
-    ``ratio`` times as far. Wider values find more of the true neighbours.
+    ``ratio`` times as far. Both are widened until they reach 97 % of the true
+    neighbours of about ``probes`` queries.
     """
     spark = vectors.sparkSession
     folder = job_folder(spark, "neighbours")
@@ -137,16 +158,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
     sizes = np.zeros(len(graph.value.centroids), np.int64)
     for row in members.groupBy("list").count().collect():  # at most ``most_lists`` rows
         sizes[row["list"]] = row["count"]
-    searches = stored(_listed(asked, graph, 0.0, width, ratio, "query_id", sizes, 20 * k), "searches")
-    # at most ``most_lists`` rows: into how many parts each list and its queries are cut
-    parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / part_size).cast("int").alias(name))
-    cuts = F.broadcast(parts(members, "parts").join(parts(searches, "batches"), "list"))
-    own = lambda name, count: F.pmod(F.hash(name), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    keys = ["list", "part", "batch"]
-    left = searches.join(cuts, "list").withColumn("batch", own("query_id", "batches")).withColumn("part", every("parts"))
-    right = members.join(cuts, "list").withColumn("part", own("vec_id", "parts")).withColumn("batch", every("batches"))
-
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(v):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -160,10 +171,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
         out = pd.DataFrame({"query_id": asks[row], "vec_id": ids[col], "score": (a[row] * b[col]).sum(1)})
         return out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = lambda found: found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    probe = bounded_sample(asked, "query_id", probes).toPandas().drop_duplicates("query_id", ignore_index=True)
+    if len(probe):
+        true = ranked(base.mapInPandas(lambda batches: (best(probe, part) for part in batches), "query_id long, vec_id long, score double"))
+        true = true.join(members.select("vec_id", "list"), "vec_id").select("query_id", "vec_id", "list").toPandas()
+        if len(true):
+            points = np.column_stack([np.stack(probe.vector), np.zeros(len(probe))])
+            lists, farther = _reach(graph.value, points, pd.Index(probe.query_id).get_indexer(true.query_id),
+                                    true.vec_id.to_numpy(), true["list"].to_numpy())
+            width, ratio = max(width, lists), max(ratio, farther)
+    searches = stored(_listed(asked, graph, 0.0, width, ratio, "query_id", sizes, 20 * k), "searches")
+    # at most ``most_lists`` rows: into how many parts each list and its queries are cut
+    parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / part_size).cast("int").alias(name))
+    cuts = F.broadcast(parts(members, "parts").join(parts(searches, "batches"), "list"))
+    own = lambda name, count: F.pmod(F.hash(name), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    keys = ["list", "part", "batch"]
+    left = searches.join(cuts, "list").withColumn("batch", own("query_id", "batches")).withColumn("part", every("parts"))
+    right = members.join(cuts, "list").withColumn("part", own("vec_id", "parts")).withColumn("batch", every("batches"))
+
     found = left.select(*keys, "query_id", "vector").groupBy(*keys).cogroup(
         right.select(*keys, "vec_id", "vector").groupBy(*keys)).applyInPandas(best, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked(found)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

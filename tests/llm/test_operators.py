@@ -237,6 +237,17 @@ def test_neighbours_find_most_true_ones(spark):
     assert neighbours.nearest_neighbours(base.limit(0), base).count() == 0
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    vectors = np.random.default_rng(10).normal(size=(20_000, 32))
+    vectors /= np.sqrt((vectors**2).sum(1))[:, None]
+    base = table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(base, base.where("vec_id % 100 = 0"), k=10, list_size=20, width=16).toPandas()
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        hits += len(set(np.argsort(-(vectors @ vectors[query]))[1:11]) & set(part.vec_id))
+    assert hits >= 0.9 * 2000
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
             ("a/b/x.py", "print(1)"), ("c/y.py", None), ("a/z.py", "code\n# Licensed under CC BY-NC 4.0.\nmore"), (None, "x")]
