@@ -1,14 +1,15 @@
 """Find the licence of each file in a tree of sources.
 
-Lines that speak of licensing or copyright are compared with licence templates
-by the cosine of their TF-IDF vectors, which hold few terms each. A file whose
+Lines that speak of licensing or copyright, and short runs of words in them, are
+compared with licence templates by the cosine of their TF-IDF vectors, which hold
+few terms each. An SPDX header names the licence by itself. A file whose
 own text names no licence takes the one of the nearest directory above it that
 has a licence file, found by joining paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.session import job_folder
@@ -25,6 +26,8 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 SPEAKS = r"(?i)licen[sc]e|copyright|permission|permitted|redistribution|creative commons"
+SPDX = r"(?i)SPDX-License-Identifier:\s*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
+RUNS = {8: 2, 16: 4}  # words in a run, and from one run to the next
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 
 
@@ -37,14 +40,26 @@ def _terms(rows: DataFrame, text: str, *keys: str) -> DataFrame:
         F.col("term").isNotNull()).groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 
+def _passages(line: Column) -> Column:
+    """The line, and the runs of words in it that speak of licensing, so that a
+    licence sentence is found however much other text stands around it."""
+    words = F.split(F.trim(line), r"\s+")
+    cut = lambda size, step: F.when(F.size(words) > size, F.transform(
+        F.sequence(F.lit(1), F.size(words), F.lit(step)),
+        lambda at: F.array_join(F.slice(words, at, F.lit(size)), " "))).otherwise(F.array().cast("array<string>"))
+    return F.concat(F.array(line), *[F.filter(cut(*run), lambda part: part.rlike(SPEAKS)) for run in RUNS.items()])
+
+
 def named_licences(files: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.6) -> DataFrame:
     """The licence that each file (``path``, ``text``) names itself: ``path``,
-    ``licence`` and ``similarity`` of its best line, if that is ``least`` or
-    more. Equal lines are compared once, however many files hold them."""
+    ``licence`` and ``similarity`` of its best passage, if that is ``least`` or
+    more. Equal passages are compared once, however many files hold them. What an
+    SPDX header says is taken as it stands, with similarity 1."""
     spark = files.sparkSession
     folder = job_folder(spark, "licences")
     lines = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS)).select(
         "path", F.explode(F.filter(F.split("text", "\n"), lambda line: line.rlike(SPEAKS))).alias("line"))
+    lines = lines.select("path", F.explode(_passages(F.col("line"))).alias("line"))
     lines.write.parquet(f"{folder}/lines")
     lines = spark.read.schema("path string, line string").parquet(f"{folder}/lines")
 
@@ -64,7 +79,9 @@ def named_licences(files: DataFrame, templates: dict[str, list[str]] | None = No
     alike = weighed.join(F.broadcast(known), "term").groupBy("line", "licence", "version").agg(
         F.sum(F.col("x") * F.col("share")).alias("dot")).join(norms, "line")
     best = alike.groupBy("line").agg(F.max(F.struct((F.col("dot") / F.col("norm")).alias("similarity"), "licence")).alias("best"))
-    return lines.join(best.where(F.col("best.similarity") >= least), "line").groupBy("path").agg(
+    stated = F.regexp_replace(F.regexp_extract("line", SPDX, 1), "-only$", "")
+    stated = lines.where(F.col("line").rlike(SPDX)).select("path", F.struct(F.lit(1.0).alias("similarity"), stated.alias("licence")).alias("best"))
+    return lines.join(best.where(F.col("best.similarity") >= least), "line").select("path", "best").union(stated).groupBy("path").agg(
         F.max("best").alias("best")).select("path", "best.licence", "best.similarity")
 
 

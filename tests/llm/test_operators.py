@@ -255,3 +255,12 @@ def test_licences_are_found_and_inherited(spark):
     found = {r.path: (r.licence, r.origin) for r in licences.licences(files).collect()}
     assert found == {"LICENSE": ("MIT", "LICENSE"), "a/LICENSE.txt": ("Apache-2.0", "a/LICENSE.txt"), None: (None, None),
                      "a/b/x.py": ("Apache-2.0", "a/LICENSE.txt"), "c/y.py": ("MIT", "LICENSE"), "a/z.py": ("CC-BY-NC-4.0", "a/z.py")}
+
+
+def test_licences_in_short_headers_and_long_paragraphs(spark):
+    other = "this module reads the tables of the shop and writes a summary of each day for the people who plan the next one"
+    rows = [("LICENSE", "Released under the MIT License."), ("a.py", "# SPDX-License-Identifier: Apache-2.0\ncode"),
+            ("b.py", "// SPDX-License-Identifier: ISC"), ("c.py", "/* SPDX-License-Identifier: GPL-3.0-only */"),
+            ("d.py", f"{other} {other}. Licensed under the Apache License, Version 2.0. {other} {other}"), ("e.py", other)]
+    found = {r.path: r.licence for r in licences.licences(table(spark, rows, "path string, text string")).collect()}
+    assert found == {"LICENSE": "MIT", "a.py": "Apache-2.0", "b.py": "ISC", "c.py": "GPL-3.0", "d.py": "Apache-2.0", "e.py": "MIT"}
