@@ -207,9 +207,9 @@ def test_mix_comes_near_its_targets(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(["w"] * int(n)), s) for i, (n, s) in enumerate(zip(rng.integers(0, 40, 3000), rng.choice(["a", "b", "c", None], 3000, p=[.6, .2, .15, .05])))]
     documents = table(spark, [*rows, rows[0], (None, None, "a")], "doc_id long, text string, source string")
-    taken = mixing.copies(documents).toPandas()
+    taken, again = (mixing.copies(documents).toPandas().sort_values(["doc_id", "code"], ignore_index=True) for _ in range(2))
     assert len(taken) == 3002 and taken.copies.between(0, 3).all()
-    assert taken.equals(mixing.copies(documents).toPandas())
+    assert taken.equals(again)
     for (size, target), part in taken.groupby(["source_size", "target"]):
         assert target <= 3 * size and abs((part["size"] * part.copies).sum() - target) <= 40
     assert taken.groupby("source_size").target.first().sum() == pytest.approx(taken["size"].sum())
