@@ -50,7 +50,8 @@ class Segmenter:
     def ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. The library adds the first marker itself, but
         not to an empty text, so a lone space is that marker's id."""
-        coded = [self.library.encode(word[1:], num_threads=1) or [self.marker_id] for word in words.to_pylist()]
+        coded = self.library.encode([word[1:] for word in words.to_pylist()], num_threads=1)
+        coded = [ids or [self.marker_id] for ids in coded]
         ends = np.cumsum([0, *map(len, coded)])
         flat = np.fromiter(chain.from_iterable(coded), np.int32, ends[-1])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
