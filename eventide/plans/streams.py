@@ -29,8 +29,8 @@ from eventide.sources.behavior_log import parse_behavior_log
 from eventide.sources.keyed_times import parse_keyed_times
 from eventide.streaming import jobs, replay
 from eventide.streaming.runner import (
-    END_FLAG, finish_input, new_job, read_output, run_until_caught_up, stream_table,
-    with_end_of_input,
+    END_FLAG, finish_input, new_job, read_output, refuse_if_finished, run_until_caught_up,
+    stream_table, with_end_of_input,
 )
 
 SENSOR_SCHEMA = T.StructType([
@@ -42,7 +42,6 @@ LINES_SCHEMA = "seq bigint, value string"
 LOG_SCHEMA = "seq bigint, line string"
 LOGIN_SCHEMA = "seq bigint, user_id string, ip string, event_type string, ts timestamp"
 ORDER_SCHEMA = "order_id bigint, user_id string, event_type string, ts timestamp"
-ACTION_SCHEMA = "user_id string, action string, ts timestamp"
 
 DEFAULT_DELAY = "10 minutes"
 FIRE_SHARDS = 16
@@ -58,21 +57,6 @@ def _stream(spark, folder, name, schema, max_files):
 
 # ---------------------------------------------------------------- keyed replays
 
-def running_min_max_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
-                           max_files: int | None = None, run_id: str | None = None,
-                           finish: bool | None = None) -> DataFrame:
-    """Per reading, the sensor's running temperature extremes, one row per
-    reading whatever the micro-batches."""
-    folders = new_job(spark, "running_min_max_stream", run_id)
-    rows = (_stream(spark, folder, "sensor_readings", SENSOR_SCHEMA, max_files)
-            .where(F.col("temperature").isNotNull())
-            .withColumn("kind", F.lit(1)))
-    return jobs.keyed_replay(
-        spark, rows, folders, ["sensor_id"], replay.RunningExtremes(), ["temperature"],
-        "seq long, sensor_id string, ts timestamp, min_temperature double, max_temperature double",
-        delay, finish)
-
-
 def rising_alert_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_DELAY,
                         max_files: int | None = None, run_id: str | None = None,
                         finish: bool | None = None) -> DataFrame:
@@ -198,26 +182,6 @@ def sensor_extremes_stream(spark: SparkSession, folder: str, max_files: int | No
                             "max_temperature double")
 
 
-def click_browse_join_stream(spark: SparkSession, folder: str, delay: str = "1 hour",
-                             max_files: int | None = None, run_id: str | None = None) -> DataFrame:
-    """The click-to-browse interval join on two streams; both sides are
-    watermarked, so join state is dropped once rows are ``delay`` plus the
-    10-minute interval behind the latest time."""
-    folders = new_job(spark, "click_browse_join_stream", run_id)
-    clicks = (_stream(spark, folder, "click_stream", ACTION_SCHEMA, max_files)
-              .select(F.col("user_id").alias("c_user"), F.col("ts").alias("click_ts"))
-              .withWatermark("click_ts", delay))
-    browses = (_stream(spark, folder, "browse_stream", ACTION_SCHEMA, max_files)
-               .select(F.col("user_id").alias("b_user"), F.col("ts").alias("browse_ts"))
-               .withWatermark("browse_ts", delay))
-    pairs = clicks.join(browses, F.expr(
-        "c_user = b_user AND browse_ts >= click_ts - INTERVAL 10 MINUTES "
-        "AND browse_ts <= click_ts"))
-    out = pairs.select(F.col("c_user").alias("user_id"), "click_ts", "browse_ts")
-    run_until_caught_up(out, folders)
-    return read_output(spark, folders, "user_id string, click_ts timestamp, browse_ts timestamp")
-
-
 # ------------------------------------------ exact watermark, two stages
 
 def _views_classified(kind: str):
@@ -240,6 +204,7 @@ def _views_classified(kind: str):
 
 
 def _view_stage(spark, folder, folders, kind, max_files):
+    refuse_if_finished(spark, folders)
     lines = _stream(spark, folder, "behavior_log", LOG_SCHEMA, max_files)
     views = parse_behavior_log(lines).where(F.col("behavior") == "pv")
     stage = folders.stage("stage")
@@ -337,6 +302,7 @@ def tumbling_key_count_stream(spark: SparkSession, folder: str, disorder: str =
     stream's watermark passes it.
     """
     folders = new_job(spark, "tumbling_key_count_stream", run_id)
+    refuse_if_finished(spark, folders)
     rows = parse_keyed_times(_stream(spark, folder, "timed_lines", LINES_SCHEMA, max_files))
     lag_us = duration_micros(disorder) + 1000
 
@@ -375,6 +341,7 @@ def allowed_lateness_stream(spark: SparkSession, folder: str, max_files: int | N
     row.
     """
     folders = new_job(spark, "allowed_lateness_stream", run_id)
+    refuse_if_finished(spark, folders.stage("closes"))
     lines = _stream(spark, folder, "timed_lines", LINES_SCHEMA, max_files)
     rows = parse_keyed_times(lines)
     late_us = duration_micros("8 seconds")

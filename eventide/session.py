@@ -85,3 +85,15 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath, fs = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that a pattern with ``*`` or ``{a,b}`` stands for."""
+    hpath, fs = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for folders that the caller has made."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)

@@ -22,7 +22,6 @@ def split_table(spark, src_folder, name, dest_folder, parts, order="seq"):
 
 
 @pytest.mark.parametrize("job,sql,tables", [
-    (streams.running_min_max_stream, sensors.RUNNING_MIN_MAX_SQL, ["sensor_readings"]),
     (streams.rising_alert_stream, sensors.RISING_TEMPERATURE_ALERT_SQL, ["sensor_readings"]),
     (streams.fire_alert_stream, sensors.FIRE_ALERT_SQL, ["sensor_readings", "smoke_levels"]),
     (streams.failed_login_stream, events.FAILED_LOGIN_SEQUENCE_SQL, ["login_events"]),
@@ -42,9 +41,7 @@ def test_gated_and_unpaid_match(spark, sf001):
     assert_matches_sql(streams.unpaid_orders_stream(spark, sf001), sf001, events.UNPAID_ORDERS_SQL)
 
 
-def test_click_browse_join_and_extremes(spark, sf001):
-    assert_matches_sql(streams.click_browse_join_stream(spark, sf001), sf001,
-                       events.CLICK_BROWSE_JOIN_SQL)
+def test_extremes(spark, sf001):
     assert_matches_sql(streams.sensor_extremes_stream(spark, sf001), sf001,
                        streams.SENSOR_EXTREMES_SQL)
 
