@@ -11,6 +11,7 @@ or where the job was stopped and started again with the same ``run_id``.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,16 @@ from eventide.operators.joins import interval_join, latest_state_join
 from eventide.operators.windows import duration_micros
 from eventide.plans.delivery import PARSE_TOPIC_READINGS_SQL
 from eventide.plans.sensors import FIRE_ALERT_SQL, JUMP_ALERT_SQL, RISING_TEMPERATURE_ALERT_SQL, WINDOW_MAX_SQL, WINDOW_MIN_LAST_SQL
+from eventide.plans.timed import VALID_KEYED_TIMES_SQL
 from eventide.sources import topic
+from eventide.sources.keyed_times import parse_keyed_times
+from eventide.streaming.jobs import trace_batch
 from eventide.streaming.parts import PartTable, catch_up, parts_of, start, time_part
-from eventide.streaming.runner import StreamFolders, new_job, stream_table
+from eventide.streaming.runner import END_FLAG, StreamFolders, finish_input, new_job, stream_table, with_end_of_input
 
 READINGS = "seq bigint, sensor_id string, ts timestamp, temperature double"
 ACTIONS = "user_id string, action string, ts timestamp"
+HOUR = duration_micros("1 hour")
 MESSAGES = "partition int, offset bigint, topic string, key binary, value binary, timestamp timestamp"
 
 
@@ -82,7 +87,7 @@ def start_sensor_windows(spark: SparkSession, folder: str, run_id: str, every: s
     """Keep the five-second extremes of each sensor up to date until stopped."""
     folders = new_job(spark, "sensor_windows_stream", run_id)
     stream = stream_table(spark, folder, "sensor_readings", READINGS, max_files)
-    return start(stream, folders, _merge_windows(folders), every)
+    return start(stream, folders, _merge_windows(folders), processingTime=every)
 
 
 def _merge_windows(folders: StreamFolders):
@@ -288,7 +293,7 @@ def start_sensor_alerts(spark: SparkSession, folder: str, run_id: str, every: st
                         max_files: int | None = None) -> StreamingQuery:
     """Keep the alert table up to date until stopped."""
     folders = new_job(spark, "sensor_alerts_live", run_id)
-    return start(_alert_inputs(spark, folder, max_files), folders, SensorAlerts(folders).step, every)
+    return start(_alert_inputs(spark, folder, max_files), folders, SensorAlerts(folders).step, processingTime=every)
 
 
 def sensor_alerts_live(spark: SparkSession, folder: str, every: str = "1 second", max_files: int | None = None,
@@ -339,3 +344,152 @@ def _add_new(rows: DataFrame, identity: list[str], table: PartTable, part, batch
     known = table.rows(rows.sparkSession, before=batch_id, parts=parts_of(rows, part))
     table.write(rows.join(known, identity, "left_anti").select(columns), part, batch_id)
     rows.unpersist()
+
+
+TOPIC_OFFSETS_SQL = """
+SELECT partition, min("offset") AS lowest_offset, max("offset") AS highest_offset,
+       count(DISTINCT "offset") AS messages,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM topic_messages GROUP BY partition
+"""
+
+OFFSETS_IN_PART = 1_000_000
+
+
+def topic_offsets_progress(spark: SparkSession, folder: str, max_files: int | None = 1,
+                           run_id: str | None = None) -> DataFrame:
+    """Which offsets of each topic partition a consumer has read, and how many it has
+    missed in between. The consumer stops after its first micro-batch and resumes.
+
+    Offsets are kept as unbroken ranges. A message that is read again falls into a
+    range that is there already, so it counts once.
+    """
+    folders = new_job(spark, "topic_offsets_progress", run_id)
+    table = PartTable(folders.output, "partition int, first bigint, last bigint", corrected=True)
+    part = F.floor(F.col("first") / OFFSETS_IN_PART)
+    order = Window.partitionBy("partition", part).orderBy("first", "last")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("partition", F.col("offset").alias("first"), F.col("offset").alias("last"))
+        touched = parts_of(new, part)
+        ranges = new.unionByName(table.rows(batch.sparkSession, before=batch_id, parts=touched))
+        reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        ranges = ranges.withColumn("gap", (F.col("first") > reached + 1).cast("int"))
+        ranges = ranges.withColumn("run", F.coalesce(F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+        merged = ranges.groupBy("partition", part.alias("block"), "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        table.write(merged.select("partition", "first", "last"), part, batch_id, replaced=touched)
+
+    messages = stream_table(spark, folder, "topic_messages", MESSAGES, max_files)
+    catch_up(messages, folders, step, one_batch=True)
+    catch_up(messages, folders, step)
+    return table.rows(spark).groupBy("partition").agg(
+        F.min("first").alias("lowest_offset"), F.max("last").alias("highest_offset"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("messages")).withColumn(
+        "missing", F.col("highest_offset") - F.col("lowest_offset") + 1 - F.col("messages"))
+
+
+# ----------------------------------------------------------------------- follow-ups
+
+def delayed_followup_stream(spark: SparkSession, folder: str, delay: str = "15 seconds", max_files: int | None = None,
+                            run_id: str | None = None, finish: bool | None = None) -> DataFrame:
+    """Acknowledge each reading at once, and follow up ``delay`` later, once for each
+    sensor and instant.
+
+    A follow-up is written by the batch whose readings reach its time. That of a late
+    reading is due at once, unless it was written before. With ``finish`` (the default
+    without a run id) all others are written too; more readings may still come.
+    """
+    folders = new_job(spark, "delayed_followup_stream", run_id)
+    table = PartTable(folders.output, "kind string, seq bigint, sensor_id string, ts timestamp")
+    clock = PartTable(folders.stage("clock").output, "ts timestamp", corrected=True)
+    part, wait = time_part("ts", "1 hour"), duration_micros(delay)
+    due = F.timestamp_micros(F.unix_micros("ts") + wait)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        readings = batch.where(f"NOT {END_FLAG}").select(F.lit("ack").alias("kind"), "seq", "sensor_id", "ts")
+        before = clock.rows(session, before=batch_id).agg(F.max("ts").alias("ts"))
+        times = before.unionByName(batch.agg(F.max("ts").alias("ts"))).agg(F.max("ts").alias("ts")).persist()
+        # times stay in microseconds, whatever the zone of the driver
+        start, now = (t.select(F.unix_micros("ts")).first()[0] for t in (before, times))
+        start = now if start is None else start
+        first, last = ((t - wait) // HOUR for t in (start, now))
+        waiting = table.rows(session, before=batch_id, parts=[p for p in table.versions(session) if first <= p <= last])
+        waiting = waiting.where((F.col("kind") == "ack") & (F.unix_micros(due) > start))
+        ready = waiting.unionByName(readings).where(F.unix_micros(due) <= now)
+        timers = ready.select(F.lit("timer").alias("kind"), F.lit(None).cast("bigint").alias("seq"), "sensor_id", due.alias("ts")).distinct()
+        written = table.rows(session, before=batch_id, parts=parts_of(timers, part)).where("kind = 'timer'")
+        timers = timers.join(written, ["sensor_id", "ts"], "left_anti").select(readings.columns)
+        table.write(readings.unionByName(timers), part, batch_id)
+        clock.write(times, F.lit(0), batch_id, replaced=[0])
+        times.unpersist()
+
+    readings = stream_table(spark, folder, "sensor_readings", READINGS, max_files)
+    stream = with_end_of_input(spark, readings, folders, "ts")
+    catch_up(stream, folders, step)
+    if folders.finishes(finish):
+        finish_input(spark, folders, "ts", lambda: catch_up(stream, folders, step))
+    return table.rows(spark)
+
+
+# ----------------------------------------------------------------------- late lines
+
+LATE_LINES_SQL = f"""
+SELECT seq, key, ts, to_timestamp((epoch_us(ts) // 5000000) * 5) AS window_start,
+       coalesce(epoch_us(ts) < before - 1000, false) AS late,
+       coalesce((epoch_us(ts) // 5000000) * 5000000 + 5000000 - 1000 <= before - 1000, false) AS window_closed
+FROM (SELECT *, max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM ({VALID_KEYED_TIMES_SQL}))
+"""
+
+
+@dataclass
+class LineTables:
+    """All timed lines with their labels, the late ones, those whose window had closed,
+    and the count of lines in each key's open windows."""
+    lines: DataFrame
+    late: DataFrame
+    window_closed: DataFrame
+    counts: DataFrame
+
+
+def divert_late_lines(spark: SparkSession, folder: str, max_files: int | None = None, run_id: str | None = None) -> LineTables:
+    """Count timed lines in five-second windows and write late ones to side outputs.
+
+    The watermark before a line is the largest time of all earlier lines minus a
+    millisecond. A line is late if it is behind it, and its window has closed if the
+    window's last millisecond is. Lines are judged in the order of ``seq``, in which
+    their files must arrive.
+    """
+    folders = new_job(spark, "late_lines_stream", run_id)
+    schema = "seq bigint, key string, ts timestamp, window_start timestamp, late boolean, window_closed boolean"
+    lines, late, closed = (PartTable(folders.stage(name).output, schema) for name in ("lines", "late", "window_closed"))
+    counts = PartTable(folders.stage("counts").output, "key string, window_start timestamp, rows bigint", corrected=True)
+    clock = PartTable(folders.stage("clock").output, "ts timestamp", corrected=True)
+    part = time_part("window_start", "1 hour")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = clock.rows(session, before=batch_id)
+        traced = trace_batch(parse_keyed_times(batch), before.agg(F.max(F.unix_micros("ts"))).first()[0])
+        window, watermark = F.window("ts", "5 seconds"), F.unix_micros("prior_max") - 1000
+        lines.write(traced.select(
+            "seq", "key", "ts", window.start.alias("window_start"),
+            F.coalesce(F.unix_micros("ts") < watermark, F.lit(False)).alias("late"),
+            F.coalesce(F.unix_micros(window.end) - 1000 <= watermark, F.lit(False)).alias("window_closed")), part, batch_id)
+        new = lines.rows(session, since=batch_id)
+        late.write(new.where("late"), part, batch_id)
+        closed.write(new.where("window_closed"), part, batch_id)
+        touched = list(lines.versions(session, since=batch_id))
+        added = new.where("NOT window_closed").select("key", "window_start", F.lit(1).cast("bigint").alias("rows"))
+        total = added.unionByName(counts.rows(session, before=batch_id, parts=touched))
+        counts.write(total.groupBy("key", "window_start").agg(F.sum("rows").alias("rows")), part, batch_id, replaced=touched)
+        clock.write(before.unionByName(new.select("ts")).agg(F.max("ts").alias("ts")), F.lit(0), batch_id, replaced=[0])
+
+    catch_up(stream_table(spark, folder, "timed_lines", "seq bigint, value string", max_files), folders, step)
+    return LineTables(*(table.rows(spark) for table in (lines, late, closed, counts)))
+
+
+def late_lines_stream(spark: SparkSession, folder: str, max_files: int | None = None, run_id: str | None = None) -> DataFrame:
+    """All valid timed lines with their labels; see ``divert_late_lines``."""
+    return divert_late_lines(spark, folder, max_files, run_id).lines

@@ -28,9 +28,10 @@ from eventide.sinks import jdbc
 from eventide.sources.behavior_log import parse_behavior_log
 from eventide.sources.keyed_times import parse_keyed_times
 from eventide.streaming import jobs, replay
+from eventide.streaming.parts import PartTable
 from eventide.streaming.runner import (
     END_FLAG, finish_input, new_job, read_output, refuse_if_finished, run_until_caught_up,
-    stream_table, with_end_of_input,
+    stream_lines, stream_table, with_end_of_input,
 )
 
 SENSOR_SCHEMA = T.StructType([
@@ -153,33 +154,30 @@ def unpaid_orders_stream(spark: SparkSession, folder: str, delay: str = DEFAULT_
 
 # ------------------------------------------------------- native aggregations
 
-def word_count_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+def word_count_stream(spark: SparkSession, path: str, max_files: int | None = None,
                       run_id: str | None = None) -> DataFrame:
-    """Running word totals over text files landing in a folder, kept in
-    checkpointed state; the output is a changelog whose latest row per word
-    is its total."""
+    """Running word totals over the text files that land in a folder, kept in
+    checkpointed state and in a table with one row per word."""
     folders = new_job(spark, "word_count_stream", run_id)
-    lines = _stream(spark, folder, "text_lines", LINES_SCHEMA, max_files)
-    counts = (lines.select(F.explode(space_tokens("value")).alias("word"))
+    table = PartTable(folders.output, "word string, n bigint", corrected=True)
+    counts = (stream_lines(spark, path, max_files).select(F.explode(space_tokens("value")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    run_until_caught_up(counts, folders, output_mode="update",
-                        foreach_batch=jobs.changelog_batch(folders.output))
-    return jobs.latest_rows(spark, folders.output, ["word"], "word string, n bigint")
+    run_until_caught_up(counts, folders, output_mode="update", foreach_batch=jobs.fold_updates(table, ["word"]))
+    return table.rows(spark)
 
 
 def sensor_extremes_stream(spark: SparkSession, folder: str, max_files: int | None = None,
                            run_id: str | None = None) -> DataFrame:
     """Per-sensor reading count and temperature extremes in checkpointed state."""
     folders = new_job(spark, "sensor_extremes_stream", run_id)
+    table = PartTable(folders.output, "sensor_id string, readings bigint, min_temperature double, "
+                      "max_temperature double", corrected=True)
     readings = _stream(spark, folder, "sensor_readings", SENSOR_SCHEMA, max_files)
     agg = readings.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"))
-    run_until_caught_up(agg, folders, output_mode="update",
-                        foreach_batch=jobs.changelog_batch(folders.output))
-    return jobs.latest_rows(spark, folders.output, ["sensor_id"],
-                            "sensor_id string, readings bigint, min_temperature double, "
-                            "max_temperature double")
+    run_until_caught_up(agg, folders, output_mode="update", foreach_batch=jobs.fold_updates(table, ["sensor_id"]))
+    return table.rows(spark)
 
 
 # ------------------------------------------ exact watermark, two stages

@@ -2,9 +2,8 @@
 
 * :func:`keyed_replay` runs a :class:`~eventide.streaming.replay.Fold` per
   key over time-ordered rows (stateful, event-time timers).
-* :func:`changelog_batch` / :func:`latest_rows` keep an update-mode
-  aggregation as an append-only changelog table whose latest row per key
-  is the current value; a replayed batch overwrites its own partition.
+* :func:`fold_updates` keeps the newest values of an update-mode aggregation
+  in a table with one row per key.
 * :func:`classify_against_watermark` is the first stage of jobs whose late-row
   rule uses the watermark in force before every row (the largest earlier
   event time over all keys): each micro-batch gets the maximum of the
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.operators import scan
 from eventide.session import make_dirs, path_exists
+from eventide.streaming.parts import PartTable, parts_of
 from eventide.streaming.replay import Fold, OrderedReplay
 from eventide.streaming.runner import (
     END_FLAG, StreamFolders, finish_input, read_output, refuse_if_finished, run_until_caught_up, with_end_of_input,
@@ -62,23 +62,29 @@ def keyed_replay(spark: SparkSession, events: DataFrame | Sequence[DataFrame], f
     return read_output(spark, folders, out_schema)
 
 
-def changelog_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer for update-mode output: the batch's rows go
-    to partition ``batch_id=<id>``, replaced if the batch is replayed."""
+def fold_updates(table: PartTable, keys: Sequence[str], shards: int = 16) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer for update-mode output: new values replace the old
+    ones of their keys, so the table has one row for each key. It is cut into
+    ``shards`` by a hash of the keys."""
+    shard = F.pmod(F.xxhash64(*keys), F.lit(shards))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        batch = batch.persist()
+        touched = parts_of(batch, shard)
+        kept = table.rows(batch.sparkSession, before=batch_id, parts=touched).join(batch.select(*keys), list(keys), "left_anti")
+        table.write(kept.unionByName(batch), shard, batch_id, replaced=touched)
+        batch.unpersist()
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current table behind a changelog: each key's row of the latest batch."""
-    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    value_cols = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def trace_batch(rows: DataFrame, carry: int | None, ts: str = "ts", seq: str = "seq", target_rows: int = 1_000_000) -> DataFrame:
+    """Add ``prior_max``, the largest ``ts`` of all rows before each one in ``seq``
+    order. ``carry`` is that of earlier micro-batches, in microseconds."""
+    bucket = scan.auto_number_bucket(rows, [], seq, target_rows)
+    traced = scan.running(rows, [], [F.col(seq)], bucket, {"_prior_us": ("max", F.unix_micros(ts))}, exclusive=True)
+    if carry is not None:
+        traced = traced.withColumn("_prior_us", F.greatest(F.col("_prior_us"), F.lit(carry)))
+    return traced.withColumn("prior_max", F.timestamp_micros("_prior_us")).drop("_prior_us")
 
 
 def classify_against_watermark(stage_path: str, progress_path: str,
@@ -98,12 +104,7 @@ def classify_against_watermark(stage_path: str, progress_path: str,
                     .where(F.col("batch_id") < batch_id))
             carry = done.agg(F.max("max_us")).first()[0]
         rows = batch.drop(END_FLAG) if END_FLAG in batch.columns else batch
-        bucket = scan.auto_number_bucket(rows, [], seq, target_rows)
-        traced = scan.running(rows, [], [F.col(seq)], bucket,
-                              {"_prior_us": ("max", F.unix_micros(ts))}, exclusive=True)
-        if carry is not None:
-            traced = traced.withColumn("_prior_us", F.greatest(F.col("_prior_us"), F.lit(carry)))
-        traced = traced.withColumn("prior_max", F.timestamp_micros("_prior_us")).drop("_prior_us")
+        traced = trace_batch(rows, carry, ts, seq, target_rows)
         (classify(traced).write.mode("overwrite").parquet(
             os.path.join(stage_path, f"batch_id={batch_id}")))
         top = rows.agg(F.max(F.unix_micros(ts))).first()[0]

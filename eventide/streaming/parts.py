@@ -90,24 +90,25 @@ class PartTable:
 
 
 def start(stream: DataFrame, folders: StreamFolders, step: Callable[[DataFrame, int], None],
-          every: str | None = None) -> StreamingQuery:
+          **trigger) -> StreamingQuery:
     """Start a job that gives each micro-batch to ``step`` and has no other state.
-    With ``every`` it keeps running and looks for new rows that often; without, it
-    stops by itself once it has caught up."""
+    ``trigger`` is that of the stream: with ``processingTime`` the job keeps running
+    and looks for new rows that often."""
     def run(batch: DataFrame, batch_id: int) -> None:
         # streams switch this off for operators with state, of which there are none
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         step(batch, batch_id)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (stream.writeStream.foreachBatch(run).option("checkpointLocation", folders.checkpoint)
             .trigger(**trigger).start())
 
 
 def catch_up(stream: DataFrame, folders: StreamFolders, step: Callable[[DataFrame, int], None],
-             every: str | None = None) -> None:
-    """Run a job until it has taken in all rows that are there now, then stop it."""
-    query = start(stream, folders, step, every)
+             every: str | None = None, one_batch: bool = False) -> None:
+    """Run a job until it has taken in all rows that are there now, or just the next
+    micro-batch, then stop it. With ``every`` it runs as it does in service."""
+    query = start(stream, folders, step, **({"processingTime": every} if every else {"once": True} if one_batch
+                                            else {"availableNow": True}))
     try:
         if every:
             query.processAllAvailable()

@@ -165,7 +165,7 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """Unbounded text lines: every new file in ``folder`` adds its lines
     (column ``value``).  This replaces a socket source, which runs on the
     driver and cannot be replayed after a failure."""
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder)

@@ -47,16 +47,12 @@ def test_extremes(spark, sf001):
 
 
 def test_word_count_resumes_after_stop(spark, sf001, scratch_dir):
-    split_table(spark, sf001, "text_lines", scratch_dir, 4)
-    staged = os.path.join(scratch_dir, "staged")
-    os.makedirs(os.path.join(staged, "text_lines"))
-    parts = sorted(os.listdir(os.path.join(scratch_dir, "text_lines")))
-    for p in parts[:2]:
-        shutil.copytree(os.path.join(scratch_dir, "text_lines", p), os.path.join(staged, "text_lines", p))
-    streams.word_count_stream(spark, staged, run_id="resume")
-    for p in parts[2:]:
-        shutil.copytree(os.path.join(scratch_dir, "text_lines", p), os.path.join(staged, "text_lines", p))
-    out = streams.word_count_stream(spark, staged, run_id="resume")
+    lines = spark.read.parquet(os.path.join(sf001, "text_lines.parquet"))
+    for part in range(4):
+        lines.where(F.col("seq") % 4 == part).select("value").write.text(os.path.join(scratch_dir, str(part)))
+        if part in (1, 2):
+            streams.word_count_stream(spark, scratch_dir, max_files=3, run_id=os.path.basename(scratch_dir))
+    out = streams.word_count_stream(spark, scratch_dir, run_id=os.path.basename(scratch_dir))
     assert_matches_sql(out, sf001, text.WORD_COUNT_SQL)
 
 
@@ -74,6 +70,22 @@ def test_views_resume_after_stop(spark, sf001, scratch_dir):
                         os.path.join(staged, "behavior_log", p))
     out = streams.page_views_stream(spark, staged, run_id="resume", finish=True)
     assert_matches_sql(out, sf001, streams.PAGE_VIEWS_STREAM_SQL)
+    # all windows are closed now, so more input is refused before any of it is read
+    with pytest.raises(RuntimeError):
+        streams.page_views_stream(spark, staged, run_id="resume")
+
+
+@pytest.mark.parametrize("job", [streams.unique_visitors_stream, streams.hot_items_stream,
+                                 streams.tumbling_key_count_stream, streams.allowed_lateness_stream], ids=lambda j: j.__name__)
+def test_finished_jobs_refuse_input(spark, scratch_dir, job):
+    """The rows are made up for the test."""
+    run_id = os.path.basename(scratch_dir)
+    for name, row in (("behavior_log", (1, "u1,i1,c1,pv,1772409600")), ("timed_lines", (1, "dev_1 1772409600"))):
+        column = "line" if name == "behavior_log" else "value"
+        spark.createDataFrame([row], f"seq bigint, {column} string").write.parquet(os.path.join(scratch_dir, name, "0"))
+    assert job(spark, scratch_dir, run_id=run_id, finish=True).count() >= 1
+    with pytest.raises(RuntimeError):
+        job(spark, scratch_dir, run_id=run_id)
 
 
 def test_inputs_at_different_pace_and_restart(spark, scratch_dir):
