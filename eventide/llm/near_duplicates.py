@@ -175,9 +175,10 @@ def _sharing_rare(rarest: DataFrame, percent: int, part_size: int = 2000) -> Dat
     """Pairs of different groups that share one of their rarest shingles, where
     what follows it in both sets is enough to reach the similarity.
 
-    Texts meet the other groups of a shingle before their members, so the texts
-    of one large group never meet each other. A shingle of many texts is cut
-    into parts.
+    Texts meet the other groups of a shingle before their members, and only groups
+    that hold sizes and ranks with which a pair can reach the similarity, so the
+    texts of one large group or one template don't all meet each other. A shingle
+    of many texts is cut into parts.
     """
     facts = rarest.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                           F.ceil(F.count("*") / part_size).cast("int").alias("parts"))
@@ -187,8 +188,13 @@ def _sharing_rare(rarest: DataFrame, percent: int, part_size: int = 2000) -> Dat
     small = rows.where((100 + percent) * (F.col("size") - F.col("rank")) >= 2 * percent * F.col("size")).select(
         "shingle", F.pmod(F.hash("node"), "parts").alias("part"), F.col("node").alias("a"), F.col("group").alias("group_a"),
         F.col("size").alias("size_a"), F.col("rank").alias("rank_a"))
-    others = rows.select("shingle", "group", "parts").distinct().select("shingle", "group", every)
-    met = small.join(others, ["shingle", "part"]).where("group != group_a")
+    others = rows.groupBy("shingle", "group", "parts").agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max(F.col("size") - F.col("rank")).alias("most_left"))
+    left = F.least(F.col("size_a") - F.col("rank_a"), F.col("most_left"))
+    met = small.join(others.select("shingle", "group", "low", "high", "most_left", every), ["shingle", "part"]).where(
+        (F.col("group") != F.col("group_a")) & (F.col("high") >= F.col("size_a")) & (100 * F.col("size_a") >= percent * F.col("low"))
+        & ((100 + percent) * left >= percent * (F.col("size_a") + F.greatest("size_a", "low"))))
+    met = met.drop("low", "high", "most_left")
     pairs = met.join(rows.select("shingle", "group", "node", "size", "rank", every), ["shingle", "group", "part"])
     rest = F.least(F.col("size_a") - F.col("rank_a"), F.col("size") - F.col("rank"))
     return pairs.where((F.col("size_a") <= F.col("size")) & ((100 + percent) * rest >= percent * (F.col("size_a") + F.col("size")))).select(
@@ -220,6 +226,18 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
         before, step = now, step + 1
 
 
+def merged_groups(groups: DataFrame | None, links: DataFrame, folder: str) -> DataFrame:
+    """``groups`` after more links. Only the groups that these tie together are
+    searched, not their members."""
+    if groups is None:
+        return connected(links, folder)
+    ends = links.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+    ends = ends.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")).where("a != b")
+    joined = connected(ends, folder)
+    moved = groups.join(joined.toDF("group", "into"), "group", "left").select("node", F.coalesce("into", "group").alias("group"))
+    return moved.unionByName(joined)
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rounds: int = 8) -> DataFrame:
     """Group documents (``doc_id`` long, ``text``) that reach a Jaccard similarity
     of ``percent`` %, directly or through others.
@@ -285,7 +303,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rou
         new = linked(pairs, turn)
         if new.isEmpty():
             break
-        groups = connected(new if groups is None else groups.union(new), f"{folder}/groups_{turn}")
+        groups = stored(merged_groups(groups, new, f"{folder}/groups_{turn}"), f"grouped_{turn}")
 
     last = bands.withColumn("group", F.col("node")) if groups is None else bands.join(groups, "node", "left").withColumn(
         "group", F.coalesce("group", "node"))
@@ -298,7 +316,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rou
         rarest = stored(_rarest(stored(sets.select("node", "group", "shingles"), "waiting_sets"), percent), "rarest")
         new = linked(_sharing_rare(rarest, percent).join(tried, ["a", "b"], "left_anti"), "rare")
         if not new.isEmpty():
-            groups = connected(new if groups is None else groups.union(new), f"{folder}/groups_rare")
+            groups = stored(merged_groups(groups, new, f"{folder}/groups_rare"), "grouped_rare")
 
     same = same.select("set_a", "set_b", "node")
     if groups is not None:
