@@ -30,11 +30,16 @@ def without_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Documents without an
-    id stay."""
+    """Keep one document of each group of near duplicates, and one row of each id.
+    Documents without an id stay."""
     groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
     copies = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
