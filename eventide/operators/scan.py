@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 BUCKET = "_bucket"
 ONE_BUCKET = 1 << 62  # wider than any range of positions
+WHOLE_KEYS = "whole keys"  # in place of a bucket: every key fits into one task
+MOST_LARGE_KEYS = 5000  # so many keys at most get a bucket width of their own
 
 _AGG = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 _MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
@@ -63,16 +65,49 @@ def number_bucket(n, width: int) -> Column:
     return ((n - F.pmod(n, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
+def auto_bucket(df: DataFrame, keys: Sequence[str], position: Column,
+                target_rows: int = 1_000_000) -> Column | str:
+    """Buckets of about ``target_rows`` rows for each key that has more, by ranges
+    of ``position``. Smaller keys stay whole; ``WHOLE_KEYS`` if all are.
+
+    Each large key has a width of its own, rounded down to a power of two, and is
+    recognised by its hash: a small key with the same hash is cut as well, which
+    doesn't change any result. Beyond ``MOST_LARGE_KEYS`` large keys, all others
+    share one width.
+    """
+    if not keys:
+        return number_bucket(position, choose_bucket_width(df, keys, position, target_rows))
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), (F.max(position) - F.min(position) + F.lit(1)).alias("span"))
+    large = (per_key.where(F.col("n") > target_rows)
+             .select(F.xxhash64(*keys).alias("hash"), (F.col("n") / F.col("span")).alias("density"))
+             .orderBy(F.desc("density")).limit(MOST_LARGE_KEYS + 1).collect())
+    if not large:
+        return WHOLE_KEYS
+    width = lambda row: 1 << int(math.log2(max(1.0, target_rows / row["density"])))
+    by_width: dict[int, list[int]] = {}
+    for row in large[:MOST_LARGE_KEYS]:
+        by_width.setdefault(width(row), []).append(row["hash"])
+    rest = number_bucket(position, width(large[-1])) if len(large) > MOST_LARGE_KEYS else F.lit(0).cast("bigint")
+    cases = F
+    for size, hashes in by_width.items():
+        cases = cases.when(F.xxhash64(*keys).isin(hashes), number_bucket(position, size))
+    return cases.otherwise(rest)
+
+
 def auto_time_bucket(df: DataFrame, keys: Sequence[str], ts: str,
-                     target_rows: int = 1_000_000) -> Column:
-    width = choose_bucket_width(df, keys, F.unix_micros(F.col(ts)), target_rows)
-    return time_bucket(ts, width)
+                     target_rows: int = 1_000_000) -> Column | str:
+    return auto_bucket(df, keys, F.unix_micros(F.col(ts)), target_rows)
 
 
 def auto_number_bucket(df: DataFrame, keys: Sequence[str], n: str,
-                       target_rows: int = 1_000_000) -> Column:
-    width = choose_bucket_width(df, keys, F.col(n), target_rows)
-    return number_bucket(n, width)
+                       target_rows: int = 1_000_000) -> Column | str:
+    return auto_bucket(df, keys, F.col(n), target_rows)
+
+
+def bucket_column(bucket: Column | str) -> Column:
+    """The bucket as a column, also if keys are whole."""
+    return F.lit(0).cast("bigint") if isinstance(bucket, str) else bucket
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -84,46 +119,47 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
+def running(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column | str,
             specs: dict, exclusive: bool = False) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     ``specs`` maps an output name to ``(kind, expression)`` with kind one of
     count, sum, min, max.  ``bucket`` must not decrease along ``order``
-    within a key.  With ``exclusive`` the current row is left out (values of
-    the rows strictly before it).
+    within a key; with ``WHOLE_KEYS`` each key is one window.  With ``exclusive``
+    the current row is left out (values of the rows strictly before it).
+
+    Rows are shuffled once, by key and bucket. The carry-in is joined on the same
+    two columns, so the rows stay where they are however large that table gets.
     """
-    keys = list(keys)
-    order = [_c(o) for o in order]
+    keys, order, hi = list(keys), [_c(o) for o in order], -1 if exclusive else 0
+    if isinstance(bucket, str):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
+        return df.withColumns({name: _AGG[kind](_c(expr)).over(w) for name, (kind, expr) in specs.items()})
+
+    # null keys are equal inside a struct, so that the join can use plain equality
+    at = ["_key", BUCKET] if keys else [BUCKET]
     d = df.withColumn(BUCKET, bucket)
-    hi = -1 if exclusive else 0
-    w_local = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, hi)
+    if keys:
+        d = d.withColumn("_key", F.struct(*keys))
+    w_local = Window.partitionBy(*at).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
     local = d.withColumns({
         f"_loc_{name}": _AGG[kind](_c(expr)).over(w_local)
         for name, (kind, expr) in specs.items()})
 
     # Bucket totals are a separate aggregate of the (column-pruned) input,
     # reduced map-side before their small shuffle.
-    partial = d.groupBy(*keys, BUCKET).agg(*[
+    partial = d.groupBy(*at).agg(*[
         _AGG[kind](_c(expr)).alias(f"_part_{name}")
         for name, (kind, expr) in specs.items()])
-    w_carry = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(
+    w_carry = Window.partitionBy(*at[:-1]).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = partial.select(
-        *[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(BUCKET).alias("_ck_bucket"),
-        *[_MERGE[kind](F.col(f"_part_{name}")).over(w_carry).alias(f"_carry_{name}")
-          for name, (kind, _) in specs.items()])
-
-    cond = [local[k].eqNullSafe(carry[f"_ck_{k}"]) for k in keys]
-    cond.append(local[BUCKET].eqNullSafe(carry["_ck_bucket"]))
-    joined = local.join(carry, on=cond, how="left")
-    out = joined.withColumns({
+        *at, *[_MERGE[kind](F.col(f"_part_{name}")).over(w_carry).alias(f"_carry_{name}")
+               for name, (kind, _) in specs.items()])
+    out = local.join(carry, on=at, how="left").withColumns({
         name: _combine(kind, F.col(f"_carry_{name}"), F.col(f"_loc_{name}"))
         for name, (kind, _) in specs.items()})
-    drop = ([f"_loc_{n}" for n in specs] + [f"_carry_{n}" for n in specs]
-            + [f"_ck_{k}" for k in keys] + ["_ck_bucket", BUCKET])
-    return out.drop(*drop)
+    return out.select(*df.columns, *[name for name in specs if name not in df.columns])
 
 
 def last_before(order_fields: Iterable, value) -> Column:

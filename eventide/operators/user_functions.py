@@ -59,7 +59,7 @@ def keyed_reduce(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value_co
     """
     keys = list(keys)
     acc_fields = [f.name for f in T.StructType.fromDDL(acc_schema).fields]
-    bucket = scan.auto_time_bucket(df, keys, ts, target_rows)
+    bucket = scan.bucket_column(scan.auto_time_bucket(df, keys, ts, target_rows))
     rows = df.select(*keys, ts, seq, *value_cols, bucket.alias("_bucket"))
     key_types = {k: dict(df.dtypes)[k] for k in keys}
     local_schema = ", ".join([*(f"{k} {key_types[k]}" for k in keys), f"{ts} timestamp",
