@@ -116,8 +116,10 @@ def identify(texts: DataFrame, model: LanguageModel | None, text: str = "text")
     """Put ``lang_pred``, ``score`` (its probability) and ``accepted`` in place
     of the text. A text that is null or has no letter is ``und`` with score 0;
     so is every text if there is no model. ``accepted`` is false for these and
-    for predictions below the model's calibrated limit."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != text)
+    for predictions below the model's calibrated limit. Columns of these names are
+    replaced, and repeated rows stay."""
+    new = ("lang_pred", "score", "accepted")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.schema if f.name not in (text, *new))
     known = texts.sparkSession.sparkContext.broadcast(model)
     # texts without letters need no scores, and a space before a text marks its first word
     texts = texts.withColumn(text, F.when(F.col(text).rlike(r"\p{L}"), F.concat(F.lit(" "), F.lower(text))))
@@ -137,7 +139,7 @@ def identify(texts: DataFrame, model: LanguageModel | None, text: str = "text")
             accepted = found & (score >= (model.accept_from if model else 0))
             yield swap_column(batch, text, "accepted", pa.array(accepted))
 
-    return texts.mapInArrow(run, f"{fields}, lang_pred string, score double, accepted boolean")
+    return texts.mapInArrow(run, f"{fields}lang_pred string, score double, accepted boolean")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

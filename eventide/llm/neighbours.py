@@ -33,14 +33,14 @@ class CentroidGraph:
     links: np.ndarray  # by centroid, its nearest ones
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, degree: int = 16, rounds: int = 12) -> CentroidGraph:
+    def fit(cls, sample: np.ndarray, lists: int, degree: int = 32, rounds: int = 12) -> CentroidGraph:
         """K-means that holds lists at equal sizes: the fuller a list was in the
         last round, the farther away its centroid counts."""
         rng = np.random.default_rng(7)
         lists = min(lists, len(sample))
         centroids, fill = sample[rng.choice(len(sample), lists, replace=False)], np.ones(lists)
         for _ in range(rounds):
-            spread = np.mean([((part[:, None] - centroids) ** 2).sum(2).min(1).mean() for part in [sample[:200]]])
+            spread = squared(sample[:200], centroids).min(1).mean()
             owner = np.concatenate([(squared(part, centroids) + 0.1 * spread * fill).argmin(1)
                                     for part in np.array_split(sample, -(-len(sample) // 1000))])
             size = np.bincount(owner, minlength=lists)
@@ -54,25 +54,30 @@ class CentroidGraph:
         return cls(centroids, near)
 
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """About the ``width`` nearest centroids of each point, nearest first, and
-        their distances. The search starts at spread-out centroids and follows
-        links from the best ones so far, until these don't change."""
+        """The ``width`` nearest centroids of each point, nearest first, and their
+        distances. Up to some ten thousand centroids, all distances at once cost less
+        than following links."""
+        beam = max(width, 32)
+        if 16 * beam * self.links.shape[1] <= len(self.centroids):
+            return self.walk(points, width, beam)
+        far = squared(points, self.centroids)
+        order = np.argsort(far, axis=1, kind="stable")[:, :width]
+        return order, np.sqrt(np.take_along_axis(far, order, 1))
+
+    def walk(self, points: np.ndarray, width: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Nearly the same by a walk that starts at spread-out centroids and follows
+        links from the ``beam`` best ones so far, until these don't change."""
         count = len(self.centroids)
-        width = min(width, count)
-        if 16 * width * self.links.shape[1] > count:  # all distances at once cost less than following links
-            far = squared(points, self.centroids)
-            order = np.argsort(far, axis=1, kind="stable")[:, :width]
-            return order, np.sqrt(np.take_along_axis(far, order, 1))
-        entries = np.unique(np.linspace(0, count - 1, max(width, int(count**0.5)) + 1).astype(int))
-        best = entries[np.argsort(squared(points, self.centroids[entries]), axis=1, kind="stable")[:, :width]]
+        entries = np.unique(np.linspace(0, count - 1, max(beam, 4 * int(count**0.5))).astype(int))
+        best = entries[np.argsort(squared(points, self.centroids[entries]), axis=1, kind="stable")[:, :beam]]
         while True:
             found = np.sort(np.concatenate([best, self.links[best].reshape(len(points), -1)], 1), axis=1)
             far = ((self.centroids[found] - points[:, None]) ** 2).sum(2)
             far[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
-            order = np.argsort(far, axis=1, kind="stable")[:, :width]
+            order = np.argsort(far, axis=1, kind="stable")[:, :beam]
             new = np.take_along_axis(found, order, 1)
             if (new == best).all():
-                return new, np.sqrt(np.take_along_axis(far, order, 1))
+                return new[:, :width], np.sqrt(np.take_along_axis(far, order[:, :width], 1))
             best = new
 
 
@@ -97,9 +102,10 @@ def _listed(rows: DataFrame, graph, longest: float, width: int, ratio: float, na
                 if least:
                     near |= np.cumsum(sizes[lists], axis=1) - sizes[lists] < least
                 row, place = np.nonzero(near)
-                yield pd.DataFrame({name: part[name].to_numpy()[row], "vector": part.vector.to_numpy()[row], "list": lists[row, place]})
+                yield pd.DataFrame({name: part[name].to_numpy()[row], "vector": part.vector.to_numpy()[row],
+                                    "list": lists[row, place], "place": place})
 
-    return rows.mapInPandas(run, f"{name} long, vector array<double>, list int")
+    return rows.mapInPandas(run, f"{name} long, vector array<double>, list int, place int")
 
 
 def _reach(graph: CentroidGraph, points: np.ndarray, query: np.ndarray, vector: np.ndarray, lists: np.ndarray,
@@ -116,7 +122,8 @@ def _reach(graph: CentroidGraph, points: np.ndarray, query: np.ndarray, vector:
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 500, most_lists: int = 20_000,
                        sample: int = 20_000, replicas: int = 4, boundary: float = 1.05, width: int = 64,
-                       ratio: float = 1.6, part_size: int = 2000, probes: int = 100) -> DataFrame:
+                       ratio: float = 1.6, part_size: int = 2000, probes: int = 100,
+                       first_lists: int = 8) -> DataFrame:
     """The ``k`` vectors of the largest inner product with each query.
 
     Both tables have ``vec_id`` long and ``embedding`` (array of numbers).
@@ -128,7 +135,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
     A vector is in up to ``replicas`` lists, those at most ``boundary`` times as
     far as its nearest; a query searches up to ``width`` lists, at most
     ``ratio`` times as far. Both are widened until they reach 97 % of the true
-    neighbours of about ``probes`` queries.
+    neighbours of about ``probes`` queries. Each query searches its ``first_lists``
+    nearest lists first. Repeated rows count once, and other columns don't matter.
     """
     spark = vectors.sparkSession
     folder = job_folder(spark, "neighbours")
@@ -161,13 +169,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(v):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        v = v.drop_duplicates("vec_id")
+        q, v = q.drop_duplicates("query_id"), v.drop_duplicates("vec_id")
         a, b = np.stack(q.vector), np.stack(v.vector)
         ids, asks = v.vec_id.to_numpy(), q.query_id.to_numpy()
         rough = np.where(asks[:, None] == ids, -np.inf, a @ b.T)
         last = np.partition(rough, -min(k, len(v)), axis=1)[:, -min(k, len(v))]
         # all that may be among the best, scored again so that equal vectors tie exactly
         row, col = np.nonzero((rough >= last[:, None] - 1e-9 * (1 + np.abs(last[:, None]))) & (rough > -np.inf))
+        if "least" in q:  # vectors that are no better than those found before are left out
+            least = q.least.to_numpy()[row]
+            row, col = (x[rough[row, col] >= least - 1e-9 * (1 + np.abs(least))] for x in (row, col))
         out = pd.DataFrame({"query_id": asks[row], "vec_id": ids[col], "score": (a[row] * b[col]).sum(1)})
         return out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
@@ -190,12 +201,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
     own = lambda name, count: F.pmod(F.hash(name), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     keys = ["list", "part", "batch"]
-    left = searches.join(cuts, "list").withColumn("batch", own("query_id", "batches")).withColumn("part", every("parts"))
     right = members.join(cuts, "list").withColumn("part", own("vec_id", "parts")).withColumn("batch", every("batches"))
-
-    found = left.select(*keys, "query_id", "vector").groupBy(*keys).cogroup(
-        right.select(*keys, "vec_id", "vector").groupBy(*keys)).applyInPandas(best, "query_id long, vec_id long, score double")
-    return ranked(found)
+    right = right.select(*keys, "vec_id", "vector")
+
+    def search(some: DataFrame, *more: str) -> DataFrame:
+        left = some.join(cuts, "list").withColumn("batch", own("query_id", "batches")).withColumn("part", every("parts"))
+        return left.select(*keys, "query_id", "vector", *more).groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+            best, "query_id long, vec_id long, score double")
+
+    # the nearest lists hold most neighbours; farther ones then only return better vectors
+    near = stored(ranked(search(searches.where(F.col("place") < first_lists))), "near")
+    known = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("least"))
+    others = searches.where(F.col("place") >= first_lists).join(known, "query_id", "left")
+    others = others.withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    return ranked(near.drop("rank").unionByName(search(others, "least")))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,8 +172,10 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Seve
 def grade(texts: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """Add ``severity`` (expected grade), ``grade`` (the likeliest, from 0) and
     ``kept`` (false if a grade above 0 is likelier than not). Null and empty
-    texts are graded as texts without a toxic word."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != text)
+    texts are graded as texts without a toxic word. Columns of these names are
+    replaced, and repeated rows stay."""
+    new = ("severity", "grade", "kept")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.schema if f.name not in (text, *new))
     known = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
@@ -188,7 +190,7 @@ def grade(texts: DataFrame, model: SeverityModel, text: str = "text") -> DataFra
             yield swap_column(batch, text, "kept", pa.array(above[:, 0] < 0.5))
 
     lower = texts.withColumn(text, F.lower(text))
-    return lower.mapInArrow(run, f"{fields}, severity double, grade int, kept boolean")
+    return lower.mapInArrow(run, f"{fields}severity double, grade int, kept boolean")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -248,6 +248,32 @@ def test_neighbours_are_found_among_many_lists(spark):
     assert hits >= 0.9 * 2000
 
 
+def test_walk_over_centroids_finds_the_nearest():
+    sample = np.random.default_rng(11).normal(size=(6000, 12))
+    graph = neighbours.CentroidGraph.fit(sample, 1500, rounds=3)
+    found, far = graph.walk(sample[:1000], 4, 32)
+    exact = neighbours.squared(sample[:1000], graph.centroids)
+    assert (found[:, 0] == exact.argmin(1)).mean() >= 0.95
+    assert np.allclose(far**2, np.take_along_axis(exact, found, 1))
+
+
+def test_neighbours_with_ties_repeated_rows_and_other_columns(spark):
+    rows = [(i, [1.0, 0.0], 1, 2) for i in range(30)] + [(100, [2.0, 0.0], 1, 2)]
+    base = table(spark, rows + rows, "vec_id long, embedding array<double>, score int, list int")
+    found = neighbours.nearest_neighbours(base, base.where("vec_id = 5"), k=6, list_size=4).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [100, 0, 1, 2, 3, 4]
+
+
+def test_columns_named_like_results(spark):
+    rows = table(spark, [(i, t, 0.5, "x", 1, True) for i, t in enumerate(["good words here", None, ""])] * 2,
+                 "doc_id long, text string, score double, lang_pred string, grade int, kept boolean")
+    found = language.identify(rows, None)
+    assert found.columns == ["doc_id", "grade", "kept", "lang_pred", "score", "accepted"] and found.where("lang_pred = 'und'").count() == 6
+    labels = table(spark, [(0, 0, 0)], "doc_id long, quality int, toxic int")
+    graded = toxicity.grade(rows, toxicity.train(rows, labels))
+    assert graded.columns == ["doc_id", "score", "lang_pred", "severity", "grade", "kept"] and graded.count() == 6
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
             ("a/b/x.py", "print(1)"), ("c/y.py", None), ("a/z.py", "code\n# Licensed under CC BY-NC 4.0.\nmore"), (None, "x")]
