@@ -1,10 +1,10 @@
 """Byte-pair encoding of texts to token ids, and back.
 
-Words are cut and looked up in tables of distinct words, one table for each
-block of texts: each distinct word of a block is encoded once, and its ids go
-back to every position of the word. Decoding looks up each id's piece the same
-way. Blocks are independent, so there is no shuffle, memory is bounded by the
-block and the tokenizer, and a lost task is simply run again.
+Texts are split into words, and Spark builds a table of the distinct words of all
+texts, each encoded once (see ``word_tables``). Ids go back to every position of a
+word by its place in that table. Decoding joins each id with its piece the same
+way. Texts themselves are never shuffled, and memory is bounded by the block, the
+table and the tokenizer.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from eventide.llm.text_batches import slices
-from eventide.llm.word_codes import WordCoder, pieces, read_tokenizer
+from eventide.llm.word_codes import WordCoder, byte_words, pieces, read_tokenizer
+from eventide.llm.word_tables import SHARED_BYTES, WordTable, frequent_words
 
 
 def replaced(schema: StructType, old: str, name: str, kind) -> StructType:
@@ -32,18 +33,22 @@ def swap_column(batch: pa.RecordBatch, old: str, name: str, column: pa.Array) ->
     return pa.RecordBatch.from_arrays([*kept.columns, column], [*kept.schema.names, name])
 
 
-def encode(texts: DataFrame, tokenizer: str, text: str = "text", into: str = "ids") -> DataFrame:
+def encode(texts: DataFrame, tokenizer: str, text: str = "text", into: str = "ids",
+           shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """Put the token ids of each text (array of int) as ``into`` in place of the
     text; a column of that name is replaced. Null and empty texts have no ids. ``tokenizer`` is a
     byte-level BPE file of the tokenizers library; special tokens are found in
-    texts, but none are added."""
+    texts, but none are added. ``shared_bytes`` bounds the table of frequent words
+    that every task gets; results don't depend on it."""
     definition = read_tokenizer(texts.sparkSession, tokenizer)
+    ids_of = lambda words: WordCoder.of(definition.value).ids(words)
+    shared = frequent_words(texts, text, byte_words, ids_of, shared_bytes)
 
     def run(batches):
-        coder = WordCoder.of(definition.value)
+        table = WordTable(shared)
         for batch in slices(batches, text):
-            ids, first = coder.encode(batch.column(text))
-            column = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))
+            ids, first = table.encode(byte_words(batch.column(text)), ids_of)
+            column = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))
             yield swap_column(batch, text, into, column)
 
     return texts.mapInArrow(run, replaced(texts.schema, text, into, ArrayType(IntegerType())))

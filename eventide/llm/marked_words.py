@@ -2,11 +2,8 @@
 
 SentencePiece writes each space as a marker, and adds one in front of a text. No
 piece of the vocabulary runs from another character into a marker, so a text can
-be cut in front of its markers and each marked word segmented on its own. Spark
-counts the distinct words of all texts and segments the frequent ones once; the
-ids go back to every position of a word by its place in that table. The table is
-sent to all tasks, so it holds the most frequent words up to a fixed size. A word
-beyond it is rare, and is segmented once in each block of texts that has it.
+be cut in front of its markers and each marked word segmented on its own, through
+a table of distinct words (see ``word_tables``).
 """
 
 from __future__ import annotations
@@ -24,8 +21,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2
 
 from eventide.llm.bpe import replaced, swap_column
-from eventide.llm.text_batches import slices, text_bytes
-from eventide.session import job_folder
+from eventide.llm.text_batches import slices
+from eventide.llm.word_tables import SHARED_BYTES, WordTable, Words, distinct_words, frequent_words
 
 MARKER = "▁"
 
@@ -70,85 +67,39 @@ def check_model(path: str) -> bytes:
     return content
 
 
-def marked_words(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """For each word its place in the table of distinct words, that table, and
-    the first word of each text. A word starts at the start of its text, and at a
+def marked_words(column: pa.Array) -> Words:
+    """The marked words of texts. A word starts at the start of its text, and at a
     space right after anything but a space or marker."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     nothing, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
     column = pc.if_else(pc.equal(column, nothing), nothing, pc.binary_join_element_wise(nothing, column, space))
-    data, offsets = text_bytes(column)
+    return distinct_words(column, _marked_cuts)
+
+
+def _marked_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     start = np.zeros(len(data) + 1, bool)
     # 0x81 is the last byte of a marker, and of some letters, after which a cut is left out
     start[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20) & (data[:-1] != 0x81)
     start[offsets] = True
-    cuts = np.flatnonzero(start)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    return words.indices.to_numpy(), words.dictionary, np.searchsorted(cuts, offsets)
-
-
-def frequent_words(texts: DataFrame, model, text: str, limit: int) -> pa.Table:
-    """The most frequent marked words of all texts with their ids, together at most
-    ``limit`` bytes. Words that are equally frequent are all in or all out."""
-    def counted(batches):
-        for batch in slices(batches, text):
-            places, words, _ = marked_words(batch.column(text))
-            counts = np.bincount(places, minlength=len(words))
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(counts)], ["word", "n"])
-
-    def segmented(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("word"), Segmenter.of(model.value).ids(batch.column("word"))],
-                                             ["word", "ids"])
-
-    spark = texts.sparkSession
-    path = f"{job_folder(spark, 'marked_words')}/counts"
-    counts = texts.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # a word has at most one id for each byte, and one for its marker
-    counts.withColumn("size", F.octet_length("word") * 5 + 12).write.parquet(path)
-    words = spark.read.schema("word string, n long, size int").parquet(path)
-    # frequencies in steps of an eighth, so their number is small whatever the corpus
-    step = F.floor(F.log2("n") * 8)
-    sizes = words.groupBy(step.alias("step")).agg(F.sum("size").alias("size")).orderBy(F.desc("step")).collect()
-    total = np.cumsum([row["size"] for row in sizes])
-    fitting = [row["step"] for row, sum_ in zip(sizes, total) if sum_ <= limit]
-    shared = words.where(step >= min(fitting)) if fitting else words.limit(0)
-    return shared.select("word").mapInArrow(segmented, "word string, ids array<int>").toArrow()
+    return np.flatnonzero(start)
 
 
 def encode(texts: DataFrame, model_file: str, text: str = "text", into: str = "ids",
-           shared_bytes: int = 24 << 20) -> DataFrame:
+           shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """Put the SentencePiece ids of each text (array of int) as ``into`` in place of
     the text; a column of that name is replaced. No begin or end ids are added. Null
     and empty texts have no ids. Repeated rows stay. ``shared_bytes`` bounds the table
     of frequent words that every task gets; results don't depend on it."""
     spark = texts.sparkSession
     model = spark.sparkContext.broadcast(check_model(model_file))
-    table = frequent_words(texts, model, text, shared_bytes).combine_chunks()
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    shared = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
+    ids_of = lambda words: Segmenter.of(model.value).ids(words)
+    shared = frequent_words(texts, text, marked_words, ids_of, shared_bytes)
 
     def run(batches):
-        known = pa.ipc.open_stream(shared.value).read_all().combine_chunks()
-        known_words = known.column("word").cast(pa.large_string())
-        known_ids = pa.concat_arrays(known.column("ids").chunks or [pa.array([], pa.list_(pa.int32()))])
+        table = WordTable(shared)
         for batch in slices(batches, text):
-            places, words, first = marked_words(batch.column(text))
-            found = pc.index_in(words, value_set=known_words)
-            rest = Segmenter.of(model.value).ids(words.filter(pc.is_null(found)))
-            # all ids in a row: those of the shared table, then those of rare words
-            at = found.fill_null(0).to_numpy().astype(np.int64)
-            at[found.is_null().to_numpy(zero_copy_only=False)] = len(known_ids) + np.arange(len(rest))
-            ids = np.concatenate([known_ids.flatten().to_numpy(), rest.flatten().to_numpy()])
-            ends = np.concatenate([[0], np.cumsum(np.concatenate([known_ids.value_lengths().to_numpy(),
-                                                                  rest.value_lengths().to_numpy()]))])
-            entry = at[places]
-            sizes = ends[entry + 1] - ends[entry]
-            stops = np.concatenate([[0], np.cumsum(sizes)])
-            flat = ids[np.arange(stops[-1]) + np.repeat(ends[entry] - stops[:-1], sizes)]
-            column = pa.ListArray.from_arrays(pa.array(stops[first], pa.int32()), pa.array(flat, pa.int32()))
+            flat, first = table.encode(marked_words(batch.column(text)), ids_of)
+            column = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(flat, pa.int32()))
             yield swap_column(batch, text, into, column)
 
     return texts.mapInArrow(run, replaced(texts.schema, text, into, ArrayType(IntegerType())))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.entropy_coder import decode_blocks, encode_blocks
 from eventide.llm.text_batches import slices
-from eventide.llm.word_codes import WordCoder, read_tokenizer
+from eventide.llm.word_codes import WordCoder, byte_words, read_tokenizer
+from eventide.llm.word_tables import WordTable, frequent_words
 from eventide.session import job_folder
 
 BLOCK = 1024
@@ -33,11 +34,13 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     ordered by a hash of their text). Null and empty texts give the end id
     only. A range of ids is a task, and rows of one id can be in several."""
     definition = read_tokenizer(documents.sparkSession, tokenizer)
+    ids_of = lambda words: WordCoder.of(definition.value).ids(words)
+    shared = frequent_words(documents, "text", byte_words, ids_of)
 
     def run(batches):
-        coder, part, before = WordCoder.of(definition.value), TaskContext.get().partitionId(), 0
+        table, part, before = WordTable(shared), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text", 4 << 20):
-            ids, first = coder.encode(batch.column("text"))
+            ids, first = table.encode(byte_words(batch.column("text")), ids_of)
             ids = np.insert(ids, first[1:], end_id)
             sizes = np.diff(first) + 1
             arrays = encode_blocks(ids, BLOCK)

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from eventide.llm.text_batches import text_bytes
+from eventide.llm.word_tables import Words, distinct_words
 
 # Kinds of bytes: visible ASCII, letters of ASCII, and marks that end a clause.
 _VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
@@ -95,28 +96,23 @@ class WordCoder:
         starts[order] = stops - counts[order]
         return ids, starts, counts
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and where those of each text begin."""
-        word_of, words, first = self._words(column)
-        ids, starts, counts = self.word_ids(words)
-        sizes = counts[word_of]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[np.arange(ends[-1]) + np.repeat(starts[word_of] - ends[:-1], sizes)], ends[first]
+    def ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        ids, starts, counts = self.word_ids(words.cast(pa.large_string()))
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], counts)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
 
     def count(self, column: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        word_of, words, first = self._words(column)
+        word_of, words, first = byte_words(column)
         counts = self.word_ids(words)[2]
         return np.diff(np.concatenate([[0], np.cumsum(counts[word_of])])[first])
 
-    def _words(self, column: pa.Array) -> tuple[np.ndarray, pa.LargeStringArray, np.ndarray]:
-        """For each word its place in the table of distinct words, that table,
-        and the first word of each text."""
-        data, offsets = text_bytes(column)
-        cuts = word_cuts(data, offsets)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        return words.indices.to_numpy(), words.dictionary, np.searchsorted(cuts, offsets)
+
+def byte_words(column: pa.Array) -> Words:
+    """The words of texts that a byte-level tokenizer encodes apart."""
+    return distinct_words(column, word_cuts)
 
 
 def pieces(definition: str) -> pa.Array:

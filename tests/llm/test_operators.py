@@ -37,10 +37,11 @@ def texts(spark, values=ODD):
 
 
 def test_codes_equal_the_library_and_come_back(spark, tokenizer, library):
-    coded = bpe.encode(texts(spark), tokenizer)
-    assert coded.columns == ["doc_id", "n_tokens", "ids"]
-    for row in coded.where("doc_id is not null").collect():
-        assert row.ids == library.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids, ODD[row.doc_id]
+    for shared_bytes in (0, 300, 1 << 20):  # no word in the shared table, some, all
+        coded = bpe.encode(texts(spark), tokenizer, shared_bytes=shared_bytes)
+        assert coded.columns == ["doc_id", "n_tokens", "ids"]
+        for row in coded.where("doc_id is not null").collect():
+            assert row.ids == library.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids, ODD[row.doc_id]
     back = {r.doc_id: r.decoded for r in bpe.decode(coded, tokenizer).where("doc_id is not null").collect()}
     assert back == {i: t or "" for i, t in enumerate(ODD)}
 
