@@ -70,13 +70,15 @@ class WordCoder:
         """The ids of some words in a row, where those of each word start, and
         how many there are.
 
-        Words made of one space and visible characters come apart again when
-        they are encoded as one text, which takes less time than word by word.
+        Words that begin with a space or line feed, and end so that the next one is
+        cut off (see ``word_cuts``), come apart again when they are encoded as one
+        text, which takes less time than word by word.
         """
         data, offsets = text_bytes(words)
         first, last = offsets[:-1], np.maximum(offsets[1:] - 1, 0)
         plain = np.diff(offsets) > 1
-        plain[plain] = (data[first[plain]] == 0x20) & _VISIBLE[data[first[plain] + 1]] & _VISIBLE[data[last[plain]]]
+        end = data[last[plain]]
+        plain[plain] = _GAP[data[first[plain]]] & (_VISIBLE[end] | ((data[last[plain] - 1] == 0xC3) & (end >= 0x80)))
         joined, ends = text_bytes(words.filter(pa.array(plain)))
         edges = ends[np.arange(0, len(ends) + 1000, 1000).clip(max=len(ends) - 1)]
         parts = []

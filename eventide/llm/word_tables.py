@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.text_batches import slices, text_bytes
+from eventide.llm.text_batches import slices, span_hashes, text_bytes
 from eventide.session import job_folder
 
 SHARED_BYTES = 24 << 20
@@ -40,7 +40,7 @@ def frequent_words(texts: DataFrame, text: str, words_of: Callable[[pa.Array], W
                    ids_of: Callable[[pa.Array], pa.ListArray], limit: int = SHARED_BYTES) -> Broadcast:
     """The most frequent words of all texts with their ids, together at most
     ``limit`` bytes, for ``WordTable``. Words that are equally frequent are all in
-    or all out."""
+    or all out; those that occur once are out, as sharing them saves nothing."""
     def counted(batches):
         for batch in slices(batches, text):
             places, words, _ = words_of(batch.column(text))
@@ -55,7 +55,7 @@ def frequent_words(texts: DataFrame, text: str, words_of: Callable[[pa.Array], W
     path = f"{job_folder(spark, 'words')}/counts"
     counts = texts.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # a word has at most one id for each byte, and one for a marker
-    counts.withColumn("size", F.octet_length("word") * 5 + 12).write.parquet(path)
+    counts.where("n > 1").withColumn("size", F.octet_length("word") * 5 + 12).write.parquet(path)
     words = spark.read.schema("word string, n long, size int").parquet(path)
     # frequencies in steps of an eighth, so their number is small whatever the corpus
     step = F.floor(F.log2("n") * 8)
@@ -71,26 +71,46 @@ def frequent_words(texts: DataFrame, text: str, words_of: Callable[[pa.Array], W
 
 
 class WordTable:
-    """The words of ``frequent_words`` in a task."""
+    """The words of ``frequent_words`` in a task, found by their hashes."""
 
     def __init__(self, shared: Broadcast):
         table = pa.ipc.open_stream(shared.value).read_all().combine_chunks()
-        self.words = table.column("word").cast(pa.large_string())
-        self.ids = pa.concat_arrays(table.column("ids").chunks or [pa.array([], pa.list_(pa.int32()))])
+        self.words = table.column("word").combine_chunks().cast(pa.large_string())
+        ids = table.column("ids").combine_chunks()
+        self.ids, self.sizes = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+        hashes = _word_hashes(self.words)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each word its place in the table, and whether it is there at all."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        at = self.order[np.searchsorted(self.hashes, _word_hashes(words)).clip(max=len(self.order) - 1)]
+        return at, pc.equal(words, self.words.take(pa.array(at))).to_numpy(zero_copy_only=False)
 
     def encode(self, found: Words, ids_of: Callable[[pa.Array], pa.ListArray]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts in a row, and where those of each text begin.
         ``ids_of`` encodes the words that the table lacks."""
         places, words, first = found
-        known = pc.index_in(words, value_set=self.words)
-        rest = ids_of(words.filter(pc.is_null(known)))
+        at, known = self.find(words)
+        rest = ids_of(words.filter(pa.array(~known)))
         # all ids in a row: those of the table, then those of rare words
-        at = known.fill_null(0).to_numpy().astype(np.int64)
-        at[known.is_null().to_numpy(zero_copy_only=False)] = len(self.ids) + np.arange(len(rest))
-        ids = np.concatenate([self.ids.flatten().to_numpy(), rest.flatten().to_numpy()])
-        ends = np.concatenate([[0], np.cumsum(np.concatenate([self.ids.value_lengths().to_numpy(),
-                                                              rest.value_lengths().to_numpy()]))])
-        entry = at[places]
-        sizes = ends[entry + 1] - ends[entry]
-        stops = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[np.arange(stops[-1]) + np.repeat(ends[entry] - stops[:-1], sizes)], stops[first]
+        at[~known] = len(self.words) + np.arange(len(rest))
+        ids = np.concatenate([self.ids, rest.flatten().to_numpy()])
+        ends = np.cumsum(np.concatenate([[0], self.sizes, rest.value_lengths().to_numpy()]), dtype=np.int32)
+        starts, counts = ends[at], ends[at + 1] - ends[at]
+        stops = np.concatenate([[0], np.cumsum(counts[places])])
+        # Arrow's lists hold less than 2^31 ids in a batch, so 32 bits are enough for places among them
+        source = np.repeat(starts[places] - stops[:-1].astype(np.int32), counts[places])
+        source += np.arange(stops[-1], dtype=np.int32)
+        return ids[source], stops[first]
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, computed for some words at a time to save memory."""
+    parts = [np.zeros(0, np.uint64)]
+    for at in range(0, len(words), 50_000):
+        data, offsets = text_bytes(words[at:at + 50_000])
+        parts.append(span_hashes(data, offsets[:-1], offsets[1:]))
+    return np.concatenate(parts)
