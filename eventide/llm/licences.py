@@ -14,26 +14,38 @@ from pyspark.sql import functions as F
 
 from eventide.session import job_folder
 
-# What headers and licence files say, by SPDX identifier.
+# What headers and licence files say, by SPDX identifier. Versions of a licence have
+# the same sentences, so that only the version tells them apart.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+} | {
+    name: [f"This work is licensed under the GNU {title}, version {version}.", f"Licensed under the {short} version {version}",
+           f"under the terms of the GNU {title} as published by the Free Software Foundation, either version {version} of the License"]
+    for name, short, title, version in [
+        ("GPL-2.0", "GPL", "General Public License", "2"), ("GPL-3.0", "GPL", "General Public License", "3"),
+        ("LGPL-2.1", "LGPL", "Lesser General Public License", "2.1"), ("LGPL-3.0", "LGPL", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "AGPL", "Affero General Public License", "3")]
+} | {
+    f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0.", f"Creative Commons {title} 4.0 International"]
+    for short, title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial")]
 }
 SPEAKS = r"(?i)licen[sc]e|copyright|permission|permitted|redistribution|creative commons"
 SPDX = r"(?i)SPDX-License-Identifier:\s*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
-RUNS = {8: 2, 16: 4}  # words in a run, and from one run to the next
+DENIED = r"(?i)\b(not|never|no longer)\s+(\w+\s+){0,2}(licen[sc]ed|released|covered|distributed)\b[^.;]*"
+RUNS = {8: 2, 16: 4, 24: 4}  # words in a run, and from one run to the next
+FOLLOWING = 120  # characters of each of the next two lines that can end a sentence
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 
 
 def _terms(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     """Counts of the words and word pairs of each text, in lower case."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{N}+(?:\.\p{N}+)*|\p{L}+"), F.lit(0))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
                        lambda a, b: F.concat_ws(" ", a, b))
     return rows.select(*keys, words.alias("words")).select(*keys, F.explode(F.concat("words", pairs)).alias("term")).where(
@@ -50,16 +62,27 @@ def _passages(line: Column) -> Column:
     return F.concat(F.array(line), *[F.filter(cut(*run), lambda part: part.rlike(SPEAKS)) for run in RUNS.items()])
 
 
+def licence_passages(files: DataFrame) -> DataFrame:
+    """``path`` and ``line`` of all passages that speak of licensing: lines, each with
+    the start of the next two, as headers are broken into short lines, and runs of
+    words in them. What denies a licence is left out."""
+    lines = F.split("text", "\n")
+    following = lambda n: F.regexp_replace(F.substring(F.coalesce(F.get(lines, n), F.lit("")), 1, FOLLOWING), r"^[\s#/*;-]+", "")
+    spoken = F.transform(lines, lambda line, n: F.when(line.rlike(SPEAKS), F.concat_ws(" ", line, following(n + 1), following(n + 2))))
+    files = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS))
+    rows = files.select("path", F.explode(F.array_compact(F.concat(spoken, F.filter(lines, lambda line: line.rlike(SPEAKS))))).alias("line"))
+    rows = rows.select("path", F.regexp_replace("line", DENIED, " ").alias("line"))
+    return rows.select("path", F.explode(F.array_distinct(_passages(F.col("line")))).alias("line")).distinct()
+
+
 def named_licences(files: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.6) -> DataFrame:
     """The licence that each file (``path``, ``text``) names itself: ``path``,
     ``licence`` and ``similarity`` of its best passage, if that is ``least`` or
-    more. Equal passages are compared once, however many files hold them. What an
+    more. A passage that is as near to two licences names neither. Equal passages are compared once, however many files hold them. What an
     SPDX header says is taken as it stands, with similarity 1."""
     spark = files.sparkSession
     folder = job_folder(spark, "licences")
-    lines = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS)).select(
-        "path", F.explode(F.filter(F.split("text", "\n"), lambda line: line.rlike(SPEAKS))).alias("line"))
-    lines = lines.select("path", F.explode(_passages(F.col("line"))).alias("line"))
+    lines = licence_passages(files)
     lines.write.parquet(f"{folder}/lines")
     lines = spark.read.schema("path string, line string").parquet(f"{folder}/lines")
 
@@ -78,7 +101,11 @@ def named_licences(files: DataFrame, templates: dict[str, list[str]] | None = No
     norms = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("norm"))
     alike = weighed.join(F.broadcast(known), "term").groupBy("line", "licence", "version").agg(
         F.sum(F.col("x") * F.col("share")).alias("dot")).join(norms, "line")
-    best = alike.groupBy("line").agg(F.max(F.struct((F.col("dot") / F.col("norm")).alias("similarity"), "licence")).alias("best"))
+    # a passage has at most one match for each licence, so these lists are short
+    matches = alike.groupBy("line", "licence").agg(F.round(F.max(F.col("dot") / F.col("norm")), 6).alias("similarity"))
+    matches = matches.groupBy("line").agg(F.sort_array(F.collect_list(F.struct("similarity", "licence")), False).alias("found"))
+    clear = F.coalesce(F.get("found", F.lit(0))["similarity"] > F.get("found", F.lit(1))["similarity"], F.lit(True))
+    best = matches.where(clear).select("line", F.get("found", F.lit(0)).alias("best"))
     stated = F.regexp_replace(F.regexp_extract("line", SPDX, 1), "-only$", "")
     stated = lines.where(F.col("line").rlike(SPDX)).select("path", F.struct(F.lit(1.0).alias("similarity"), stated.alias("licence")).alias("best"))
     return lines.join(best.where(F.col("best.similarity") >= least), "line").select("path", "best").union(stated).groupBy("path").agg(

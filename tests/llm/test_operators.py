@@ -291,3 +291,17 @@ def test_licences_in_short_headers_and_long_paragraphs(spark):
             ("d.py", f"{other} {other}. Licensed under the Apache License, Version 2.0. {other} {other}"), ("e.py", other)]
     found = {r.path: r.licence for r in licences.licences(table(spark, rows, "path string, text string")).collect()}
     assert found == {"LICENSE": "MIT", "a.py": "Apache-2.0", "b.py": "ISC", "c.py": "GPL-3.0", "d.py": "Apache-2.0", "e.py": "MIT"}
+
+
+def test_licences_are_told_apart_by_version(spark):
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+    rows = [("gpl2", gnu.format("General Public License", "2")), ("gpl3", gnu.format("General Public License", "3")),
+            ("lgpl", gnu.format("Lesser General Public License", "2.1")), ("agpl", gnu.format("Affero General Public License", "3")),
+            ("short", "Licensed under the GPL version 2"), ("by", "Licensed under CC BY 4.0."), ("nc", "Licensed under CC BY-NC 4.0."),
+            ("isc", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"),
+            ("none", "This file is not licensed under the MIT License."), ("unclear", "See the GNU General Public License.")]
+    found = {r.path: r.licence for r in licences.licences(table(spark, rows, "path string, text string")).collect()}
+    assert found == {"gpl2": "GPL-2.0", "gpl3": "GPL-3.0", "lgpl": "LGPL-2.1", "agpl": "AGPL-3.0", "short": "GPL-2.0", "by": "CC-BY-4.0",
+                     "nc": "CC-BY-NC-4.0", "isc": "ISC", "none": None, "unclear": None}
+    assert licences.licences(table(spark, [], "path string, text string")).count() == 0
