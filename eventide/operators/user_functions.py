@@ -19,6 +19,7 @@ JVM, and always inside Spark tasks:
 from __future__ import annotations
 
 import pickle
+from functools import reduce
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -125,17 +126,18 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
 
     Every task first folds its own rows into one accumulator per key and
     window (``create``, ``add``); only those partial accumulators are
-    shuffled and combined with ``merge``, and ``result`` finishes them.
+    shuffled and combined with ``merge``, and ``result`` finishes them, for
+    many windows in each Python call.
     Returns ``keys, window_start, window_end, result``.
     """
     keys = list(keys)
-    key_types = {k: dict(df.dtypes)[k] for k in keys}
+    key_schema = "".join(f"{k} {dict(df.dtypes)[k]}, " for k in keys) + "_start bigint, _end bigint"
+    group_cols = [*keys, "_start", "_end"]
     win = F.window(F.col(ts), size)
-    rows = df.select(*keys, win.start.alias("window_start"), win.end.alias("window_end"),
-                     *value_cols)
-    partial_schema = ", ".join([*(f"{k} {key_types[k]}" for k in keys), "window_start timestamp",
-                                "window_end timestamp", "_acc binary"])
-    group_cols = [*keys, "window_start", "window_end"]
+    # window bounds as microseconds, which Python groups by faster than by timestamps
+    rows = df.select(*keys, win.alias("_window"), *value_cols).select(
+        *keys, F.unix_micros("_window.start").alias("_start"), F.unix_micros("_window.end").alias("_end"),
+        *value_cols)
 
     def emit(accs: dict) -> pd.DataFrame:
         return pd.DataFrame([(*gk, pickle.dumps(acc)) for gk, acc in accs.items()],
@@ -156,20 +158,16 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
         if accs:
             yield emit(accs)
 
-    partial = rows.mapInPandas(partials, partial_schema)
-    out_schema = ", ".join([*(f"{k} {key_types[k]}" for k in keys), "window_start timestamp",
-                            "window_end timestamp", f"result {result_type}"])
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in pdf["_acc"]:
-            part = pickle.loads(blob)
-            acc = part if acc is None else merge(acc, part)
-        first = pdf.iloc[0]
-        return pd.DataFrame([[*(first[c] for c in group_cols), result(acc)]],
-                            columns=[*group_cols, "result"])
-
-    return partial.groupBy(*group_cols).applyInPandas(finish, out_schema)
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            results = [result(reduce(merge, map(pickle.loads, parts))) for parts in pdf.pop("_accs")]
+            yield pdf.assign(result=pd.Series(results, dtype=object).infer_objects())
+
+    partial = rows.mapInPandas(partials, f"{key_schema}, _acc binary")
+    gathered = partial.groupBy(*group_cols).agg(F.collect_list("_acc").alias("_accs"))
+    return gathered.mapInPandas(finish, f"{key_schema}, result {result_type}").select(
+        *keys, F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros("_end").alias("window_end"), "result")
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str,

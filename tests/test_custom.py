@@ -1,6 +1,8 @@
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import user_functions as uf
 from eventide.plans import custom, sensors, text
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_result
 
@@ -22,6 +24,40 @@ def test_window_apply_median(spark, sf001):
     assert_matches_sql(custom.window_apply(spark, sf001), sf001, custom.WINDOW_MEDIAN_SQL)
 
 
+@pytest.fixture()
+def small_batches(spark):
+    """Python gets four rows at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 4)
+    yield
+    spark.conf.set(setting, before)
+
+
+def _minutes(spark):
+    """Ten values a minute for each of two keys, one of them null."""
+    return spark.range(180).select(
+        F.when(F.col("id") % 2 == 0, "a").alias("k"), F.col("id").alias("v"),
+        F.timestamp_seconds(F.floor(F.col("id") / 2) * 6 + 6).alias("ts"))
+
+
+def _totals(spark):
+    return _minutes(spark).groupBy("k", F.window("ts", "1 minute").start.alias("start")).agg(
+        F.sum("v").alias("total"), F.count("*").alias("n")).toPandas()
+
+
+def _python_calls_by_group(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("FlatMapGroupsIn")
+
+
+def test_window_aggregate_finishes_many_windows_in_a_call(spark, small_batches):
+    out = uf.window_aggregate(_minutes(spark), ["k"], "ts", "1 minute", lambda: 0, lambda acc, row: acc + row[0],
+                              lambda a, b: a + b, lambda acc: acc, ["v"], "bigint", max_groups_in_memory=2)
+    assert _python_calls_by_group(out) == 0
+    assert_same_rows(out.select("k", F.col("window_start").alias("start"), F.col("result").alias("total")),
+                     _totals(spark).drop(columns="n"))
+
+
 def test_co_process_equals_gate(spark, sf001):
     assert_matches_sql(custom.co_process(spark, sf001), sf001, sensors.GATED_READINGS_SQL)
 
