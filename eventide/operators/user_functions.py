@@ -22,8 +22,9 @@ import pickle
 from functools import reduce
 from typing import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from eventide.operators import scan
 from eventide.streaming import jobs
@@ -171,21 +172,53 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str,
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: str,
-                 fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame | list[tuple]],
                  schema: str) -> DataFrame:
     """Run ``fn(key, window_start, window_end, rows)`` over all rows of each
-    key's tumbling window.  The window's rows are held together, which is
-    what such a function asks for; prefer :func:`window_aggregate` when an
-    accumulator can say it."""
-    keys = list(keys)
+    key's tumbling window, in time order.  It returns a DataFrame, or a list of
+    tuples in the order of ``schema``, which takes less time where windows are
+    small.  The window's rows are held together, which is what such a function
+    asks for; prefer :func:`window_aggregate` when an accumulator can say it."""
+    group_cols = [*keys, "window_start", "window_end"]
     win = F.window(F.col(ts), size)
-    rows = df.withColumn("window_start", win.start).withColumn("window_end", win.end)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        return fn(tuple(first[k] for k in keys), first["window_start"], first["window_end"], pdf)
+    rows = df.withColumn("_window", win).withColumns(
+        {"window_start": F.col("_window.start"), "window_end": F.col("_window.end")}).drop("_window")
+    # sorted by window, so that Python gets many windows at once and cuts them apart
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*group_cols).orderBy(ts)))
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[tuple, pd.DataFrame]]]:
+        # the last window of a batch may go on in the next one
+        group, held = None, []
+        for pdf in batches:
+            starts = np.flatnonzero(pdf.pop("_place") == 1)
+            groups = list(zip(*(pdf[c].iloc[starts] for c in group_cols)))
+            edges = [*starts.tolist(), len(pdf)]
+            if edges[0]:
+                held.append(pdf.iloc[:edges[0]])
+            if groups:
+                done = [(group, pd.concat(held))] if held else []
+                yield done + [(g, pdf.iloc[a:b]) for g, a, b in zip(groups[:-1], edges, edges[1:])]
+                group, held = groups[-1], [pdf.iloc[edges[-2]:]]
+        if held:
+            yield [(group, pd.concat(held))]
 
-    return rows.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in windows(batches):
+            frames, tuples = [], []
+            for (*key, start, end), part in found:
+                part.index = pd.RangeIndex(len(part))
+                out = fn(tuple(key), start, end, part)
+                if isinstance(out, pd.DataFrame):
+                    frames.append(out)
+                else:
+                    tuples.extend(out)
+            if tuples:
+                yield pd.DataFrame(tuples, dtype=object).infer_objects()
+            frames = [frame for frame in frames if len(frame)]
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    return placed.mapInPandas(run, schema)
 
 
 def keyed_process(spark: SparkSession, events: DataFrame | Sequence[DataFrame], folders: StreamFolders,

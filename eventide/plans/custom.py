@@ -9,6 +9,8 @@ two-input handler.
 
 from __future__ import annotations
 
+from statistics import median
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -102,10 +104,9 @@ def window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
         value_cols=["temperature"], result_type="double")
 
 
-def _median(key, start, end, rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"sensor_id": [key[0]], "window_start": [start], "window_end": [end],
-                         "median_temperature": [float(rows["temperature"].median())],
-                         "readings": [len(rows)]})
+def _median(key, start, end, rows: pd.DataFrame) -> list[tuple]:
+    values = [t for t in rows["temperature"].to_numpy().tolist() if t == t]
+    return [(key[0], start, end, median(values) if values else None, len(rows))]
 
 
 def window_apply(spark: SparkSession, folder: str) -> DataFrame:

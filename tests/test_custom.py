@@ -58,6 +58,21 @@ def test_window_aggregate_finishes_many_windows_in_a_call(spark, small_batches):
                      _totals(spark).drop(columns="n"))
 
 
+def test_window_apply_cuts_many_windows_from_a_batch(spark, small_batches):
+    def frame(key, start, end, rows):
+        assert rows["ts"].is_monotonic_increasing and list(rows.index) == list(range(len(rows)))
+        return pd.DataFrame({"n": [len(rows)], "total": [rows["v"].sum()], "start": [start], "k": [key[0]]})
+
+    def tuples(key, start, end, rows):
+        return [(key[0], start, rows["v"].sum(), len(rows))]
+
+    for fn in (frame, tuples):
+        out = uf.window_apply(_minutes(spark), ["k"], "ts", "1 minute", fn,
+                              "k string, start timestamp, total bigint, n bigint")
+        assert _python_calls_by_group(out) == 0
+        assert_same_rows(out, _totals(spark))
+
+
 def test_co_process_equals_gate(spark, sf001):
     assert_matches_sql(custom.co_process(spark, sf001), sf001, sensors.GATED_READINGS_SQL)
 
