@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from eventide.llm.text_batches import slices
 from eventide.llm.word_codes import WordCoder, byte_words, pieces, read_tokenizer
-from eventide.llm.word_tables import SHARED_BYTES, WordTable, frequent_words
+from eventide.llm.word_tables import BLOCK, SHARED_BYTES, WordTable, frequent_words
 
 
 def replaced(schema: StructType, old: str, name: str, kind) -> StructType:
@@ -46,7 +46,7 @@ def encode(texts: DataFrame, tokenizer: str, text: str = "text", into: str = "id
 
     def run(batches):
         table = WordTable(shared)
-        for batch in slices(batches, text, 4 << 20):
+        for batch in slices(batches, text, BLOCK):
             ids, first = table.encode(byte_words(batch.column(text)), ids_of)
             column = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))
             yield swap_column(batch, text, into, column)
@@ -62,7 +62,7 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", into: str = "deco
 
     def run(batches):
         table = pieces(definition.value)
-        for batch in batches:
+        for batch in slices(batches, ids, BLOCK):
             column = batch.column(ids)
             flat, sizes = column.flatten(), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ends = np.concatenate([[0], np.cumsum(sizes)])

@@ -36,10 +36,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts in each stay under ``limit`` bytes, unless
-    it is a single text. This bounds a task's memory, whatever the row count."""
+    """Cut batches so that the texts in each stay under ``limit`` bytes, and lists
+    under ``limit`` values, unless it is a single one. This bounds a task's memory,
+    whatever the row count."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        # sums of 64 bits, as the sizes of a batch may add up to more than 32 hold
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends, start = np.cumsum(sizes), 0
         while start < len(sizes):
             before = ends[start - 1] if start else 0

@@ -21,6 +21,9 @@ from eventide.llm.text_batches import slices, span_hashes, text_bytes
 from eventide.session import job_folder
 
 SHARED_BYTES = 24 << 20
+# Bytes of text, or ids, that a task works on at a time. Its arrays take many times
+# as much memory, and larger blocks are no faster.
+BLOCK = 1 << 20
 
 # For each word of some texts its place in the table of distinct words, that
 # table, and the first word of each text.
@@ -42,7 +45,7 @@ def frequent_words(texts: DataFrame, text: str, words_of: Callable[[pa.Array], W
     ``limit`` bytes, for ``WordTable``. Words that are equally frequent are all in
     or all out; those that occur once are out, as sharing them saves nothing."""
     def counted(batches):
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 2 * BLOCK):
             places, words, _ = words_of(batch.column(text))
             counts = np.bincount(places, minlength=len(words))
             yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(counts)], ["word", "n"])

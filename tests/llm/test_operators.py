@@ -5,11 +5,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from eventide.llm import (bpe, entropy_coder, language, licences, mixing, near_duplicates, neighbours, quality,
                           token_counts, token_files, toxicity)
+from eventide.llm.text_batches import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = ["", None, " ", "  two  spaces \n\n new ", "one", "a b c", "É,é. x  y", "tab\tnew\r\nline", "x" * 3000, "\n\n\n",
@@ -52,6 +54,12 @@ def test_broken_bytes_decode_as_replacements(spark, tokenizer, library):
     assert [r.decoded for r in row] == [library.decode(ids), "", ""]
 
 
+def test_batches_are_cut_by_bytes_and_by_ids():
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", None, "cde", "f" * 9, ""], "ids": [[1, 2], None, [3, 4, 5], [6] * 9, []]})
+    for column in ("text", "ids"):
+        assert [part.num_rows for part in slices([batch], column, 4)] == [2, 1, 1, 1]
+
+
 def test_token_counts(spark, tokenizer, library):
     for size in (16, 1 << 20):  # small batches cut the long texts
         counted = token_counts.count_tokens(texts(spark), tokenizer, batch_bytes=size).where("doc_id is not null")
