@@ -22,7 +22,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from eventide.llm.bpe import replaced, swap_column
 from eventide.llm.text_batches import slices
-from eventide.llm.word_tables import SHARED_BYTES, WordTable, Words, distinct_words, frequent_words
+from eventide.llm.word_tables import BLOCK, SHARED_BYTES, WordTable, Words, distinct_words, frequent_words
 
 MARKER = "▁"
 
@@ -97,7 +97,7 @@ def encode(texts: DataFrame, model_file: str, text: str = "text", into: str = "i
 
     def run(batches):
         table = WordTable(shared)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, BLOCK):
             flat, first = table.encode(marked_words(batch.column(text)), ids_of)
             column = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(flat, pa.int32()))
             yield swap_column(batch, text, into, column)
@@ -112,7 +112,7 @@ def decode(coded: DataFrame, model_file: str, ids: str = "ids", into: str = "dec
 
     def run(batches):
         library = Segmenter.of(model.value).library
-        for batch in batches:
+        for batch in slices(batches, ids, BLOCK):
             column = batch.column(ids)
             flat, sizes = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             stops = np.concatenate([[0], np.cumsum(sizes)])
