@@ -150,9 +150,10 @@ def _rarest(sets: DataFrame, percent: int, sample: int = 20_000) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(count[often])], ["place", "n"])
 
     counted = bounded_sample(sets, "node", sample).select("shingles").mapInArrow(tally, "place long, n long")
-    counted = counted.groupBy("place").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    # up to a million rows, small as columns, but not as Python objects
+    counted = counted.groupBy("place").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     often = np.zeros(1 << bits, np.int32)
-    often[counted.place.to_numpy(np.int64)] = counted.n
+    often[counted["place"].to_numpy()] = counted["n"].to_numpy()
     known = sets.sparkSession.sparkContext.broadcast(often)
 
     def run(batches):

@@ -3,6 +3,7 @@ accuracy. All texts here are made up for the tests."""
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -212,6 +213,23 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert [p for p in pairs if group[p[0]] != group[p[1]]] == []
 
 
+def test_counts_of_shingles_take_little_driver_memory(spark):
+    shingles = np.sort(np.random.default_rng(6).integers(0, 2**64, 400_000, dtype=np.uint64)).tobytes()
+    sets = table(spark, [(1, 1, shingles), (2, 2, shingles)], "node long, group long, shingles binary")
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # Spark's default
+    tracemalloc.start()
+    try:
+        rarest = near_duplicates._rarest(sets, 80)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(setting, before)
+    assert peak < 32 << 20
+    assert rarest.count() == 2 * 80_001
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(["w"] * int(n)), s) for i, (n, s) in enumerate(zip(rng.integers(0, 40, 3000), rng.choice(["a", "b", "c", None], 3000, p=[.6, .2, .15, .05])))]
